@@ -40,7 +40,9 @@ PLACEHOLDERS = {"product_availability": "In Stock", "delivery": "Free Shipping",
 LANDED_SCHEMA = "response_id long, fetched_at timestamp, body string"
 _TS_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
 
-NEWEST_FIRST = [F.col("load_id").desc(), F.col("fetched_at").desc()]
+def newest_first() -> list[F.Column]:
+    """Row order that puts the highest load, then the latest fetch, first."""
+    return [F.col("load_id").desc(), F.col("fetched_at").desc()]
 
 
 # ---------------------------------------------------------------- prices of landed rows
@@ -191,13 +193,13 @@ def clean_bronze_v1(bronze: DataFrame, rules: RuleBook) -> DataFrame:
 
 def silver_v1(bronze: DataFrame, rules: RuleBook) -> DataFrame:
     """One row per exact title from the highest load, then the latest fetch."""
-    return latest_per_key(clean_bronze_v1(bronze, rules), ["title"], NEWEST_FIRST)
+    return latest_per_key(clean_bronze_v1(bronze, rules), ["title"], newest_first())
 
 
 def upsert_silver_v1(spark: SparkSession, batch: DataFrame, silver_root: str, rules: RuleBook) -> DataFrame:
     """Upsert a bronze batch into the silver v1 layer by title; the first run is a full load."""
     current = IO.read_snapshot(spark, silver_root)
-    merged = upsert(current, clean_bronze_v1(batch, rules), ["title"], NEWEST_FIRST)
+    merged = upsert(current, clean_bronze_v1(batch, rules), ["title"], newest_first())
     IO.overwrite_layer(spark, merged, silver_root)
     return IO.read_snapshot(spark, silver_root)
 
@@ -219,7 +221,7 @@ def silver_v2(bronze: DataFrame, rules: RuleBook) -> DataFrame:
     rows = C.require_values(rows, ["title", "price"])
     rows = rows.withColumn("product_price", P.to_riyal(P.digits_price_float("price"), "market"))
     rows = C.require_values(rows, ["product_price"])
-    rows = latest_per_key(rows, ["title"], NEWEST_FIRST)
+    rows = latest_per_key(rows, ["title"], newest_first())
     rows = rows.withColumn("brand", TX.classify_brand("title", rules.pairs("brand")))
     rows = rows.withColumnsRenamed({"title": "product_title", "rating": "product_star_rating"})
     rows = rows.drop("delivery")
