@@ -20,7 +20,7 @@ def standardize_columns(df: DataFrame, mapping: Mapping[str, str] | Sequence[tup
     """Rename columns by exact name; absent sources are ignored, values are untouched.
 
     A renamed column replaces any existing column of the target name, so the result
-    never holds two columns of one name.
+    never holds two columns of one name. A rule without a target name is skipped.
     """
     pairs = list(mapping.items()) if isinstance(mapping, Mapping) else list(mapping)
     present = [(src, dst) for src, dst in pairs if src in df.columns and dst and src != dst]

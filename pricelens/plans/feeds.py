@@ -36,6 +36,22 @@ UNION_COLUMNS = [
     "product_num_ratings", "product_url", "product_photo", "source"]
 
 
+STANDARD_TYPES = {
+    "listing_id": "bigint", "product_star_rating": "double", "product_num_ratings": "bigint",
+    "price_missing": "boolean", "has_discount": "boolean",
+}
+
+
+def conform(df: DataFrame, columns: list[str], types: dict[str, str] | None = None) -> DataFrame:
+    """Select ``columns`` in order; a column the frame lacks becomes a typed null.
+
+    Keeps the output schema stable when a rule set leaves out a rename.
+    """
+    types = {**STANDARD_TYPES, **(types or {})}
+    return df.select(*[F.col(c) if c in df.columns else F.lit(None).cast(types.get(c, "string")).alias(c)
+                       for c in columns])
+
+
 # ---------------------------------------------------------------- building blocks
 
 def standardized_search(search: DataFrame, rules: RuleBook) -> DataFrame:
@@ -52,6 +68,8 @@ def clean_products(df: DataFrame, feed: str, rules: RuleBook) -> DataFrame:
     """
     if feed == "search":
         df = standardized_search(df, rules)
+    df = df.withColumns({c: F.lit(None).cast("string") for c in ("asin", "product_title", "product_price")
+                         if c not in df.columns})
     df = C.parse_symbol_prices(df, rules.patterns("price_token"))
     df = C.exclude_non_devices(df, rules.patterns("non_device_marker"))
     df = C.flag_price_and_discount(df)
@@ -61,13 +79,14 @@ def clean_products(df: DataFrame, feed: str, rules: RuleBook) -> DataFrame:
 
 def cleaned_marketplace(spark: SparkSession, base_dir: str, rules: RuleBook | None = None) -> DataFrame:
     rules = rules or rule_book(spark, base_dir)
-    return clean_products(market_listings(spark, base_dir), "marketplace", rules).select(
-        *MARKETPLACE_CLEAN_COLUMNS)
+    return conform(clean_products(market_listings(spark, base_dir), "marketplace", rules),
+                   MARKETPLACE_CLEAN_COLUMNS, {c: "double" for c in C.PRICE_COLUMNS})
 
 
 def cleaned_search(spark: SparkSession, base_dir: str, rules: RuleBook | None = None) -> DataFrame:
     rules = rules or rule_book(spark, base_dir)
-    return clean_products(search_listings(spark, base_dir), "search", rules).select(*SEARCH_CLEAN_COLUMNS)
+    return conform(clean_products(search_listings(spark, base_dir), "search", rules), SEARCH_CLEAN_COLUMNS,
+                   {"product_price": "double"})
 
 
 def market_catalog(marketplace: DataFrame, search: DataFrame) -> DataFrame:
@@ -93,9 +112,9 @@ def _write_and_read(spark: SparkSession, df: DataFrame, name: str, partition_by:
 def standardize_search_columns(spark: SparkSession, base_dir: str) -> DataFrame:
     """Search rows renamed to the marketplace column names, values untouched."""
     rules = rule_book(spark, base_dir)
-    return standardized_search(search_listings(spark, base_dir), rules).select(
+    return conform(standardized_search(search_listings(spark, base_dir), rules), [
         "listing_id", "country", "device_category", "asin", "product_title", "product_price",
-        "product_star_rating", "product_num_ratings", "product_url", "product_photo", "source")
+        "product_star_rating", "product_num_ratings", "product_url", "product_photo", "source"])
 
 
 def normalize_column_names(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -149,7 +168,7 @@ def union_feeds(spark: SparkSession, base_dir: str) -> DataFrame:
     keep = set(UNION_COLUMNS)
     market = market.select(*[c for c in market.columns if c in keep])
     search = search.select(*[c for c in search.columns if c in keep])
-    return C.union_feeds([market, search]).select(*UNION_COLUMNS)
+    return conform(C.union_feeds([market, search]), UNION_COLUMNS)
 
 
 def merge_feeds_by_asin(spark: SparkSession, base_dir: str) -> DataFrame:
