@@ -9,14 +9,17 @@ from __future__ import annotations
 from pathlib import Path
 
 _SQL_DIR = Path(__file__).with_name("sql")
+# Statements that others embed as sub-queries.
+FRAGMENTS = ("title_tokens", "cleaned_marketplace", "cleaned_search", "build_market_catalog")
 
 
 def load_sql(name: str) -> str:
     """The statement ``sql/<name>.sql`` with shared fragments substituted."""
     text = (_SQL_DIR / f"{name}.sql").read_text(encoding="utf-8")
-    if "{title_tokens}" in text:
-        tokens = _strip_comments((_SQL_DIR / "title_tokens.sql").read_text(encoding="utf-8"))
-        text = text.replace("{title_tokens}", tokens)
+    for fragment in FRAGMENTS:
+        marker = "{" + fragment + "}"
+        if marker in text:
+            text = text.replace(marker, _strip_comments(load_sql(fragment)))
     return text
 
 
