@@ -16,9 +16,35 @@ from pyspark.sql import functions as F
 from pricelens.session import materialize
 
 
-def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 100,
+def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 100) -> DataFrame:
+    """Component label (smallest node id) and size of every node.
+
+    ``nodes`` has a long ``node`` column; ``edges`` links ``node`` to a string ``hub``.
+    Each hub is first contracted to its smallest node (one partial aggregation); labels
+    then propagate only over these representatives, linked through the nodes that reach
+    two or more of them. Listings collected many times share their hubs, so this graph
+    is far smaller than the node graph. Returns (node, component, size).
+    """
+    edges = materialize(edges.select("node", "hub").dropDuplicates())
+    hub_rep = edges.groupBy("hub").agg(F.min("node").alias("rep"))
+    node_rep = materialize(edges.join(hub_rep, "hub").select("node", "rep").dropDuplicates())
+    multi = node_rep.groupBy("node").agg(F.count(F.lit(1)).alias("_k")).where(F.col("_k") >= 2)
+    links = node_rep.join(multi, "node").select(F.col("rep").alias("node"),
+                                                F.col("node").cast("string").alias("hub"))
+    reps = node_rep.select(F.col("rep").alias("node")).distinct()
+    rep_comp = propagate_min_labels(reps, links, max_rounds).select(
+        F.col("node").alias("rep"), F.col("component"))
+    node_comp = node_rep.join(rep_comp, "rep").groupBy("node").agg(F.min("component").alias("component"))
+    labels = (nodes.select("node").join(node_comp, "node", "left")
+              .select("node", F.coalesce("component", "node").alias("label")))
+    labels = materialize(labels)
+    sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("size"))
+    return labels.join(sizes, "label").select("node", F.col("label").alias("component"), "size")
+
+
+def propagate_min_labels(nodes: DataFrame, edges: DataFrame, max_rounds: int = 100,
                          checkpoint_every: int = 4) -> DataFrame:
-    """Component label (smallest node id) of every node.
+    """Component label (smallest node id) of every node by minimum-label propagation.
 
     ``nodes`` has a long ``node`` column; ``edges`` links ``node`` to a string ``hub``.
     Each round pulls the smallest label through the hubs, then jumps every label to
@@ -52,5 +78,4 @@ def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 1
             break
     else:
         raise RuntimeError(f"labels did not converge in {max_rounds} rounds")
-    sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("size"))
-    return labels.join(sizes, "label").select("node", F.col("label").alias("component"), "size")
+    return labels.select("node", F.col("label").alias("component"))
