@@ -2,14 +2,14 @@
 
 Rows that share a key (a product id, or a normalized title within a country) are
 linked. Instead of emitting every pair of rows per key, each row is linked to a *hub*
-for the key, so a key held by a third of all rows still costs one edge per row. Labels
-propagate as minima between rows and hubs until nothing changes; every round is
-checkpointed, so lineage stays short and a lost executor costs one round at most.
+for the key, so a key held by a third of all rows still costs one edge per row. Each hub
+is contracted to its smallest row, and the components of these representatives are found
+by large-star/small-star rounds; every round is checkpointed, so lineage stays short and
+a lost executor costs one round at most.
 """
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -85,42 +85,3 @@ def star_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 100) -
     centers = _star_center(current)
     return (nodes.select("node").join(centers.withColumnRenamed("u", "node"), "node", "left")
             .select("node", F.coalesce("m", "node").alias("component")))
-
-
-def propagate_min_labels(nodes: DataFrame, edges: DataFrame, max_rounds: int = 100,
-                         checkpoint_every: int = 4) -> DataFrame:
-    """Component label (smallest node id) of every node by minimum-label propagation.
-
-    ``nodes`` has a long ``node`` column; ``edges`` links ``node`` to a string ``hub``.
-    Each round pulls the smallest label through the hubs, then jumps every label to
-    its own label's label, which roughly halves the rounds needed on long chains.
-    Returns (node, component, size).
-    """
-    edges = materialize(edges.select("node", "hub").dropDuplicates())
-    labels = materialize(nodes.select("node", F.col("node").alias("label")))
-    previous: DataFrame | None = None
-    for round_no in range(1, max_rounds + 1):
-        hub_labels = edges.join(labels, "node").groupBy("hub").agg(F.min("label").alias("hub_label"))
-        pulled = edges.join(hub_labels, "hub").groupBy("node").agg(F.min("hub_label").alias("pulled"))
-        stepped = labels.join(pulled, "node", "left").select(
-            "node", "label", F.least("label", F.coalesce("pulled", "label")).alias("step"))
-        target = stepped.select(F.col("node").alias("_t"), F.col("step").alias("_jump"))
-        jumped = stepped.join(target, stepped["step"] == target["_t"], "left").select(
-            "node", F.least("step", F.coalesce("_jump", "step")).alias("new_label"),
-            F.col("label").alias("old_label"))
-        updated = jumped.select("node", F.col("new_label").alias("label"),
-                                (F.col("new_label") < F.col("old_label")).alias("_changed"))
-        if round_no % checkpoint_every == 0:
-            updated = materialize(updated)
-        else:
-            updated = updated.persist(StorageLevel.MEMORY_AND_DISK)
-        changed = updated.where("_changed").count()
-        if previous is not None:
-            previous.unpersist()
-        previous = updated
-        labels = updated.drop("_changed")
-        if changed == 0:
-            break
-    else:
-        raise RuntimeError(f"labels did not converge in {max_rounds} rounds")
-    return labels.select("node", F.col("label").alias("component"))
