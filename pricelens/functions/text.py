@@ -19,11 +19,14 @@ def first_substring_label(col: Column | str, rules: Sequence[tuple[str, str | No
     """Label of the first rule whose pattern occurs in the lower-cased text, else ``default``.
 
     A null text gives ``default``. Patterns are compared as given, so Arabic spellings
-    that differ by one letter are different rules.
+    that differ by one letter are different rules. A rule without a label is incomplete
+    and is skipped.
     """
     text = F.lower(as_column(col))
     expr = None
     for pattern, label in rules:
+        if label is None:
+            continue
         cond = text.contains(F.lit(pattern))
         expr = F.when(cond, F.lit(label)) if expr is None else expr.when(cond, F.lit(label))
     if expr is None:

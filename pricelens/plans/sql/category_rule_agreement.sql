@@ -1,5 +1,5 @@
 -- Requested category against the rule-based category of each returned search title.
-WITH rules AS (SELECT rank, rule_id, pattern, label FROM title_rules WHERE rule_set = 'category'),
+WITH rules AS (SELECT rank, rule_id, pattern, label FROM title_rules WHERE rule_set = 'category' AND label IS NOT NULL),
 hits AS (
     SELECT s.listing_id, arg_min(r.label, (r.rank, r.rule_id)) AS label
     FROM search_listings s JOIN rules r ON contains(lower(s.title), r.pattern) GROUP BY s.listing_id

@@ -5,7 +5,7 @@ WITH titles AS (
     UNION SELECT title FROM search_listings
     UNION SELECT title FROM bronze_listings
 ),
-rules AS (SELECT rank, rule_id, pattern, label FROM title_rules WHERE rule_set = 'brand'),
+rules AS (SELECT rank, rule_id, pattern, label FROM title_rules WHERE rule_set = 'brand' AND label IS NOT NULL),
 hits AS (
     SELECT t.title, arg_min(r.label, (r.rank, r.rule_id)) AS label
     FROM titles t JOIN rules r ON contains(lower(t.title), r.pattern)
