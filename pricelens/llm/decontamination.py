@@ -12,6 +12,7 @@ windows of the items at every word, which is enough to meet every long match.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -56,30 +57,41 @@ def _matched(doc: Column, item: Column, shift: Column) -> Column:
         F.slice(doc, F.greatest(q + shift, F.lit(0)) + 1, WINDOW) == F.slice(item, q + 1, WINDOW)))
 
 
+def _with(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)`` with the value computed once, however often it is used."""
+    return F.transform(F.array(value), use)[0]
+
+
 def _one_to_one(pairs: Column) -> Column:
     """Whether each value of the item stands for one value of the document, and the other way round."""
-    distinct = F.array_distinct(pairs)
-    return ((F.size(distinct) == F.size(F.array_distinct(F.transform(distinct, lambda p: p["item"]))))
-            & (F.size(distinct) == F.size(F.array_distinct(F.transform(distinct, lambda p: p["doc"])))))
+    return ((F.size(pairs) == F.size(F.array_distinct(F.transform(pairs, lambda p: p["item"]))))
+            & (F.size(pairs) == F.size(F.array_distinct(F.transform(pairs, lambda p: p["doc"])))))
 
 
-def _find(docs: DataFrame, items: DataFrame, step: int) -> DataFrame:
-    """Matches of one block of items."""
-    windows = items.select("item_id", F.posexplode(_window_hashes(F.col("item_words"), 1)).alias("q", "hash"))
-    at = F.posexplode("hashes").alias("p", "hash")
-    hits = (docs.select("doc_id", "text", "doc_words", at).join(F.broadcast(windows), "hash")
-            .join(F.broadcast(items), "item_id").withColumn("shift", F.col("p") * step - F.col("q")))
-    lined = hits.select(
-        "doc_id", "item_id", "shift", "item_windows", "item_words", "item_raw", "doc_words", _words(F.col("text")).alias("doc_raw"),
-        _matched(F.col("doc_words"), F.col("item_words"), F.col("shift")).alias("matched"))
+def _value_pairs(matched: Column, doc_raw: Column) -> Column:
+    """What stands at the placeholders of the matched windows: distinct pairs of ``item`` and ``doc``."""
     slots = F.filter(F.sequence(F.lit(0), F.size("item_words") - 1), lambda i: F.col("item_words")[i].contains("⟨")
-                     & F.exists("matched", lambda q: (q <= i) & (i < q + WINDOW)))
-    pairs = F.transform(slots, lambda i: F.struct(F.col("item_raw")[i].alias("item"),
-                                                  F.get("doc_raw", i + F.col("shift")).alias("doc")))
-    fair = lined.where((F.size("item_words") >= WINDOW) | (F.size("doc_words") == F.size("item_words"))).where(
-        _one_to_one(pairs))
+                     & F.exists(matched, lambda q: (q <= i) & (i < q + WINDOW)))
+    return F.array_distinct(F.transform(slots, lambda i: F.struct(
+        F.col("item_raw")[i].alias("item"), F.get(doc_raw, i + F.col("shift")).alias("doc"))))
+
+
+def _find(docs: DataFrame, items: DataFrame, step: int) -> DataFrame:
+    """Matches of one block of items.
+
+    The outer form of explode keeps the optimizer from adding a filter on the windows' number,
+    which would compute every document's template a second time.
+    """
+    windows = items.select("item_id", F.posexplode_outer(_window_hashes(F.col("item_words"), 1)).alias("q", "hash"))
+    hits = (docs.select("doc_id", "text", "doc_words", F.posexplode_outer("hashes").alias("p", "hash"))
+            .join(F.broadcast(windows), "hash").join(F.broadcast(items), "item_id")
+            .withColumn("shift", F.col("p") * step - F.col("q")))
+    same_size = (F.size("item_words") >= WINDOW) | (F.size("doc_words") == F.size("item_words"))
+    matched = _with(_matched(F.col("doc_words"), F.col("item_words"), F.col("shift")), lambda m: _with(
+        _words(F.col("text")), lambda raw: F.when(_with(_value_pairs(m, raw), _one_to_one) & same_size, m)))
     covered = F.size(F.array_distinct(F.flatten(F.collect_set("matched"))))
-    return fair.groupBy("doc_id", "item_id").agg((covered / F.first("item_windows")).alias("coverage"))
+    return (hits.select("doc_id", "item_id", "item_windows", matched.alias("matched")).groupBy("doc_id", "item_id")
+            .agg((covered / F.first("item_windows")).alias("coverage")))
 
 
 def find_contamination(docs: DataFrame, benchmark: DataFrame, text_col: str = "text", id_col: str = "doc_id",
@@ -99,6 +111,6 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, text_col: str = "t
     blocks = 1 + (known.total or 0) // BLOCK_WINDOWS
     words = (docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text"),
                          template_words(F.col(text_col)).alias("doc_words"))
-             .where(F.size("doc_words") > 0).withColumn("hashes", _window_hashes(F.col("doc_words"), step)))
+             .withColumn("hashes", _window_hashes(F.col("doc_words"), step)))
     found = [_find(words, items.where(F.pmod(F.xxhash64("item_id"), F.lit(blocks)) == b), step) for b in range(blocks)]
     return reduce(DataFrame.union, found).where(F.col("coverage") >= COVERAGE)

@@ -11,7 +11,11 @@ from pyspark.sql import functions as F
 
 from pricelens.llm.decontamination import find_contamination
 from pricelens.llm.encoding import vocabulary_path
+from pricelens.llm.language_model import score_texts
+from pricelens.llm.neighbours import nearest_neighbours
 from pricelens.llm.packing import pack_documents
+from pricelens.llm.personal_data import KINDS as PERSONAL_KINDS
+from pricelens.llm.personal_data import find_personal_data, learn_personal_data
 from pricelens.llm.secret_scan import KINDS as SECRET_KINDS
 from pricelens.llm.secret_scan import learn_secrets, scan_secrets
 from pricelens.llm.simhash import near_duplicate_groups
@@ -77,25 +81,46 @@ def find_benchmark_passages(spark: SparkSession, tables: str) -> DataFrame:
     return find_contamination(documents(spark, tables), read_table(spark, tables, "benchmark"))
 
 
-def _span_digest(spans: str, kinds: tuple[str, ...], kind_first: bool) -> list[Column]:
-    """Counts and a hash of the spans that the written patterns found, and a list of all spans as text."""
-    def text(span: Column) -> Column:
-        return F.concat_ws(":", span["kind"], span["start"].cast("string"), span["end"].cast("string"))
+def _of_kind(spans: Column, kind: str) -> Column:
+    return F.filter(spans, lambda s: s["kind"] == kind)
+
 
-    written = F.filter(spans, lambda s: ~s["learned"])
+def _span_list(spans: Column) -> Column:
+    return F.array_join(F.transform(spans, lambda s: F.concat_ws(
+        ":", s["kind"], s["start"].cast("string"), s["end"].cast("string"))), ",")
 
-    def joined(array: Column) -> Column:
-        if not kind_first:
-            return F.array_join(F.transform(array, text), ",")
-        by_kind = [F.filter(array, lambda s, k=k: s["kind"] == k) for k in kinds]
-        return F.array_join(F.transform(F.concat(*by_kind), text), ",")
 
-    counts = [F.size(F.filter(written, lambda s, k=k: s["kind"] == k)).cast("long").alias(f"n_{k}") for k in kinds]
-    return [*counts, F.sha2(joined(written), 256).alias("base_sha256"), joined(F.col(spans)).alias("spans")]
+def _span_digest(column: str, kinds: tuple[str, ...]) -> list[Column]:
+    """Counts and a hash of the spans that the written patterns found, and a list of all spans as text."""
+    written = F.filter(column, lambda s: ~s["learned"])
+    counts = [F.size(_of_kind(written, k)).cast("long").alias(f"n_{k}") for k in kinds]
+    return [*counts, F.sha2(_span_list(written), 256).alias("base_sha256"), _span_list(F.col(column)).alias("spans")]
 
 
 def find_secrets(spark: SparkSession, tables: str) -> DataFrame:
     """Credentials in every document: counts by pattern, and all spans, the learned formats' ones included."""
     docs = documents(spark, tables)
     found = scan_secrets(docs, learn_secrets(docs), keep=["doc_id"])
-    return found.select("doc_id", *_span_digest("secrets.spans", SECRET_KINDS, kind_first=False))
+    return found.select("doc_id", *_span_digest("secrets.spans", SECRET_KINDS))
+
+
+def find_personal_data_spans(spark: SparkSession, tables: str) -> DataFrame:
+    """Personal data in every document: counts by pattern, and all spans, the tagger's own included."""
+    docs = documents(spark, tables)
+    found = find_personal_data(docs, learn_personal_data(docs), keep=["doc_id"])
+    return found.select("doc_id", *_span_digest("personal.spans", PERSONAL_KINDS))
+
+
+def find_similar_vectors(spark: SparkSession, tables: str) -> DataFrame:
+    """The 20 nearest embeddings of every twentieth one, by inner product."""
+    table = read_table(spark, tables, "embeddings")
+    found = nearest_neighbours(table, table.where("vec_id % 20 = 0"), k=20)
+    return found.select("query_id", "rank", F.col("id").alias("vec_id"), "score")
+
+
+def score_document_likelihood(spark: SparkSession, tables: str) -> DataFrame:
+    """How likely every document is, by an attention model and by word frequencies from four fifths of the ids."""
+    vocabulary = vocabulary_path(None, "byte_bpe_50k.json")
+    scored = score_texts(documents(spark, tables), fold() != 1, vocabulary, end_id=50256)
+    return scored.select(F.col("id").alias("doc_id"), (fold("id") == 1).alias("held_out"), "n_tokens", "n_known",
+                         "train_tokens", "base_score", "score")
