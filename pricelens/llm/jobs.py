@@ -120,7 +120,7 @@ def find_similar_vectors(spark: SparkSession, tables: str) -> DataFrame:
 
 def score_document_likelihood(spark: SparkSession, tables: str) -> DataFrame:
     """How likely every document is, by an attention model and by word frequencies from four fifths of the ids."""
-    vocabulary = vocabulary_path(None, "byte_bpe_50k.json")
-    scored = score_texts(documents(spark, tables), fold() != 1, vocabulary, end_id=50256)
+    vocabulary = vocabulary_path(None, "word_bpe_49k.json")
+    scored = score_texts(documents(spark, tables), fold() != 1, vocabulary, end_id=49407)
     return scored.select(F.col("id").alias("doc_id"), (fold("id") == 1).alias("held_out"), "n_tokens", "n_known",
                          "train_tokens", "base_score", "score")
