@@ -36,6 +36,11 @@ UNION_COLUMNS = [
     "product_num_ratings", "product_url", "product_photo", "source"]
 
 
+#: Marketplace names of the search feed's columns.
+MARKETPLACE_NAMES = {
+    "title": "product_title", "price": "product_price", "productId": "asin", "rating": "product_star_rating",
+    "ratingCount": "product_num_ratings", "link": "product_url", "imageUrl": "product_photo"}
+
 STANDARD_TYPES = {
     "listing_id": "bigint", "product_star_rating": "double", "product_num_ratings": "bigint",
     "price_missing": "boolean", "has_discount": "boolean",
@@ -55,8 +60,9 @@ def conform(df: DataFrame, columns: list[str], types: dict[str, str] | None = No
 # ---------------------------------------------------------------- building blocks
 
 def standardized_search(search: DataFrame, rules: RuleBook) -> DataFrame:
-    """Search rows under the marketplace column names."""
-    return C.standardize_columns(search, rules.pairs("rename"))
+    """Search rows under the marketplace column names; a rule without a target keeps the usual one."""
+    pairs = [(source, target or MARKETPLACE_NAMES.get(source)) for source, target in rules.pairs("rename")]
+    return C.standardize_columns(search, pairs)
 
 
 def clean_products(df: DataFrame, feed: str, rules: RuleBook) -> DataFrame:

@@ -120,13 +120,30 @@ def unpack_replies(responses: DataFrame) -> DataFrame:
         "source", "item")
 
 
-def extra_item_keys(items: DataFrame, known: set[str], max_keys: int = 1_000) -> list[str]:
-    """Item keys beyond the bronze layout, so new keys can join the bronze schema."""
-    keys = (items.select(F.explode(F.map_keys(F.try_variant_get("item", "$", "map<string,variant>")))
-                         .alias("key")).distinct().limit(max_keys + 1).collect())
-    if len(keys) > max_keys:
-        raise ValueError(f"items carry more than {max_keys} distinct keys")
-    return sorted(r["key"] for r in keys if r["key"] not in known)
+#: New item keys that become columns, per batch; the rest of an item's keys share one column.
+MAX_NEW_COLUMNS = 200
+
+
+def extra_item_keys(items: DataFrame, known: set[str], max_keys: int = MAX_NEW_COLUMNS) -> list[str]:
+    """Item keys beyond the bronze layout that can join its schema, the most used ones first.
+
+    Column names ignore case, so a key that differs from a known name or another key only
+    in case gets no column of its own.
+    """
+    taken = [k.lower() for k in known]
+    keys = (items.select(F.explode(F.map_keys(_item_map())).alias("key")).where(~F.lower("key").isin(taken))
+            .groupBy(F.lower("key")).agg(F.min("key").alias("key"), F.count("*").alias("n"))
+            .orderBy(F.desc("n"), "key").limit(max_keys).collect())
+    return sorted(r["key"] for r in keys)
+
+
+def _item_map() -> F.Column:
+    return F.try_variant_get("item", "$", "map<string,variant>")
+
+
+def _item_text(key: str) -> F.Column:
+    """The value of an item's key as text, whatever signs the key holds."""
+    return F.try_variant_get(F.element_at(_item_map(), F.lit(key)), "$", "string")
 
 
 def bad_replies(responses: DataFrame) -> DataFrame:
@@ -140,7 +157,8 @@ def load_bronze_batch(responses: DataFrame, bronze_path: str, quarantine_path: s
     """Unpack replies and append them to the bronze table as one stamped batch.
 
     Replies whose response_id is already in bronze are skipped (re-runs append nothing
-    twice); item keys outside the bronze layout are added as nullable text columns;
+    twice); item keys outside the bronze layout are added as nullable text columns, and what has no
+    column of its own (names that clash, very many keys) stays in ``other_keys`` as JSON;
     replies with a body that is not valid JSON go to ``quarantine_path``.
     Returns the appended rows.
     """
@@ -149,10 +167,13 @@ def load_bronze_batch(responses: DataFrame, bronze_path: str, quarantine_path: s
     if IO.layer_exists(spark, bronze_path):
         done = IO.read_layer(spark, bronze_path).select("response_id").distinct()
         items = items.join(done, "response_id", "left_anti")
-    known = {k for k, _ in BRONZE_ITEM_FIELDS}
+    known = {k for k, _ in BRONZE_ITEM_FIELDS} | {*items.columns, "ingestion_timestamp", "load_id", "other_keys"}
     extras = extra_item_keys(items, known)
     stamp = F.lit(at).cast("timestamp") if at is not None else F.current_timestamp()
-    batch = items.withColumns({k: F.try_variant_get("item", f"$.{k}", "string") for k in extras})
+    batch = items.withColumns({k: _item_text(k) for k in extras})
+    fields = [k for k, _ in BRONZE_ITEM_FIELDS]
+    others = F.map_filter(_item_map(), lambda k, _: ~k.isin([*fields, *extras]))
+    batch = batch.withColumn("other_keys", F.when(F.size(others) > 0, F.to_json(others)))
     batch = batch.drop("item").withColumn("ingestion_timestamp", stamp)
     if load_id is not None:
         batch = batch.withColumn("load_id", F.lit(load_id))
@@ -238,9 +259,14 @@ def silver_rebuild(spark: SparkSession, base_dir: str, out_dir: str | None = Non
 
 # ---------------------------------------------------------------- gold
 
-def _exact_mean(col: str) -> F.Column:
-    """Mean over a decimal copy of the values, so summation order cannot flip a rounding tie."""
-    return F.avg(F.col(col).cast("double").cast("decimal(38,18)"))
+def _rounded_mean(col: str) -> F.Column:
+    """Mean, rounded half up to 2 places, over a decimal copy of the values, so summation order cannot flip a rounding tie.
+
+    Values or sums too large for that decimal are averaged as doubles.
+    """
+    value = F.col(col).cast("double")
+    exact = F.when(F.count(value) == F.count(value.try_cast("decimal(38,18)")), F.try_avg(value.try_cast("decimal(38,18)")))
+    return F.coalesce(P.round_half_up_exact(exact), F.round(F.avg(value), 2))
 
 
 def brand_summary(silver: DataFrame, brand: str = "brand", count_col: str = "title",
@@ -248,13 +274,12 @@ def brand_summary(silver: DataFrame, brand: str = "brand", count_col: str = "tit
     """Per brand: product count, and average price and rating rounded half up to 2 places."""
     return (silver.groupBy(F.col(brand).alias("brand"))
             .agg(F.count(count_col).alias("total_products"),
-                 P.round_half_up_exact(_exact_mean(price)).alias("avg_price"),
-                 P.round_half_up_exact(_exact_mean(rating)).alias("avg_rating")))
+                 _rounded_mean(price).alias("avg_price"), _rounded_mean(rating).alias("avg_rating")))
 
 
 def brand_summary_by_id(silver: DataFrame) -> DataFrame:
     """Gold v2 summary: trimmed brand, products counted by non-null asin."""
-    trimmed = silver.withColumn("brand", F.trim("brand"))
+    trimmed = silver.withColumn("brand", P.trim_edges("brand"))
     return brand_summary(trimmed, count_col="asin", price="product_price", rating="product_star_rating")
 
 

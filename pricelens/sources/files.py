@@ -64,8 +64,9 @@ def _flat_for_csv(df: DataFrame) -> DataFrame:
 
 
 def write_csv(df: DataFrame, path: str, partition_by: Sequence[str] = (), mode: str = "overwrite") -> None:
-    """CSV with a header; nested values are written as JSON text."""
+    """CSV with a header; nested values are written as JSON text, all text with its padding."""
     writer = _flat_for_csv(df).write.mode(mode).option("header", True).option("escape", '"')
+    writer = writer.option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.csv(path)

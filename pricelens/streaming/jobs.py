@@ -11,14 +11,20 @@ from pricelens.plans.lakehouse import BRONZE_COLUMNS, newest_first, SILVER_V1_CO
 from pricelens.operators.upsert import upsert
 from pricelens.session import fresh_folder
 from pricelens.sources import files as IO
-from pricelens.sources.tables import read_table
+from pricelens.sources.tables import read_table, table_path
 
 
 def table_stream(spark: SparkSession, base_dir: str, name: str, max_files: int = 1) -> DataFrame:
-    """Stream the files of table ``name`` stored under ``base_dir`` (``<name>.parquet``)."""
-    schema = read_table(spark, base_dir, name).schema
-    return (spark.readStream.schema(schema).option("pathGlobFilter", f"{name}.parquet")
-            .option("maxFilesPerTrigger", max_files).parquet(base_dir))
+    """Stream the files of table ``name`` stored under ``base_dir``.
+
+    The table ``<name>.parquet`` can be one file or a folder of part files; a stream reads
+    folders only, so a single file is picked out of the folder that holds it.
+    """
+    table = read_table(spark, base_dir, name)
+    stream = spark.readStream.schema(table.schema).option("maxFilesPerTrigger", max_files)
+    if any(f.endswith(f"/{name}.parquet") for f in table.inputFiles()):
+        return stream.option("pathGlobFilter", f"{name}.parquet").parquet(base_dir)
+    return stream.parquet(table_path(base_dir, name))
 
 
 def _batch_folder(root: str, batch_id: int) -> str:
