@@ -10,7 +10,9 @@ as "does this fit 1,024 tokens?" or "where must I cut?" are lookups; nothing is
 from __future__ import annotations
 
 import re
+from array import array
 from functools import lru_cache
+from itertools import accumulate
 
 import numpy as np
 from pyspark.sql import Column, DataFrame
@@ -35,7 +37,7 @@ class PrefixCounter(dict):
         self.encoder = encoder(path)
         self.tokenizer = self.encoder.tokenizer
         self.vocabulary = frozenset(self.tokenizer.get_vocab())
-        self.longest = max(map(len, self.vocabulary))
+        self.endings = frozenset(t[i:] for t in self.vocabulary for i in range(len(t)))
         self.special = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
         self.fits: dict[tuple[str, str], bool] = {}
 
@@ -50,33 +52,39 @@ class PrefixCounter(dict):
     def _word(self, signs: str) -> list[int]:
         """Token counts after each sign of one word, spelled as byte signs."""
         last, counts = [""], [0]
+        vocabulary, endings, fits = self.vocabulary, self.endings, self.fits
         for end in range(1, len(signs) + 1):
-            for begin in range(max(0, end - self.longest), end):
-                token = signs[begin:end]
-                if token in self.vocabulary:
+            begin = end - 1
+            while (token := signs[begin:end]) in endings:
+                if token in vocabulary:
                     pair = last[begin], token
-                    ok = self.fits.get(pair)
+                    ok = fits.get(pair)
                     if self._fit(*pair) if ok is None else ok:
                         last.append(token)
                         counts.append(counts[begin] + 1)
                         break
+                begin -= 1
         return counts
 
-    def _pieces(self, pieces: list[tuple[str, int]]) -> np.ndarray:
-        """Counts after each character of a text that the vocabulary splits into ``pieces``."""
-        out, base = [np.zeros(0, np.int32)], 0
-        for piece, _ in pieces:
-            counts = np.array(self._word(byte_signs(piece)), np.int32)
-            if not piece.isascii():  # keep the positions where a character ends
-                counts = counts[np.cumsum([0, *(len(c.encode()) for c in piece)])]
-            out.append(counts[1:] + base)
-            base += int(counts[-1])
-        return np.concatenate(out)
+    def _piece(self, piece: str) -> list[int]:
+        """Counts after each character of one word."""
+        counts = self._word(byte_signs(piece))
+        if piece.isascii():
+            return counts[1:]
+        return [counts[end] for end in accumulate(len(c.encode()) for c in piece)]
 
     def __missing__(self, chunk: str) -> bytes:
-        split = plain_pieces(chunk)
-        counts = self._split(chunk) if split is None else self._pieces([(p, 0) for p in split])
-        found = counts.astype("<u2").tobytes()
+        pieces = plain_pieces(chunk)
+        if pieces is None:
+            found = self._split(chunk).astype("<u2").tobytes()
+        elif len(pieces) == 1:
+            found = array("H", self._piece(chunk)).tobytes()
+        else:
+            counts, base = array("H"), 0
+            for piece in pieces:
+                counts.extend([n + base for n in array("H", self[piece])])
+                base = counts[-1]
+            found = counts.tobytes()
         if len(chunk) < LONG_CHUNK:
             if len(self) >= REMEMBERED:
                 self.clear()
@@ -86,7 +94,11 @@ class PrefixCounter(dict):
     def _split(self, text: str) -> np.ndarray:
         """Counts for any text without special tokens, split by the library itself."""
         spans = [span for _, span in self.tokenizer.pre_tokenizer.pre_tokenize_str(text)]
-        counts = self._pieces([(text[a:b], 0) for a, b in spans])
+        counts = np.zeros(len(text), np.int32)
+        base = 0
+        for begin, end in spans:
+            counts[begin:end] = np.array(self._piece(text[begin:end])) + base
+            base = int(counts[end - 1])
         for run in _RUN.finditer(text):  # a prefix that ends with the whole run has it as one word
             before = counts[run.start() - 1] if run.start() else 0
             counts[run.end() - 1] = before + self._word(byte_signs(run[0]))[-1]
