@@ -278,6 +278,7 @@ def learn_personal_data(docs: DataFrame, sample: int = SAMPLE, passes: int = PAS
     windows = training_windows(docs, sample, text_col)
     if not any(spans for _, spans in windows):
         return None
+    margin = (WINDOW - STRIDE) // 2
     for _ in range(max(1, sample // len(windows))):
         for text, spans in windows:
             marks, parts, done = [], [], 0
@@ -289,10 +290,12 @@ def learn_personal_data(docs: DataFrame, sample: int = SAMPLE, passes: int = PAS
                     done = end
             whole = "".join([*parts, text[done:]])
             marks += [0] * (len(whole) - len(marks))
-            shift = rng.randrange(max(1, len(whole) - WINDOW))
-            codes = sign_codes(whole)[shift:shift + WINDOW]
-            signs.append(np.pad(codes, (0, WINDOW - len(codes)), constant_values=SIGNS - 1))
-            tags.append(np.pad(marks[shift:shift + WINDOW], (0, WINDOW - len(codes))))
+            shift = rng.randrange(-margin, max(1, len(whole) - WINDOW))  # texts also begin within a window
+            before, begin, end = max(0, -shift), max(0, shift), shift + WINDOW
+            codes = sign_codes(whole)[begin:end]
+            room = before, WINDOW - before - len(codes)
+            signs.append(np.pad(codes, room, constant_values=SIGNS - 1))
+            tags.append(np.pad(marks[begin:end], room))
     tagger = Tagger()
     tagger.fit(np.stack(signs), np.stack(tags).astype(np.int64), passes)
     return tagger
