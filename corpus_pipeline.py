@@ -45,10 +45,11 @@ def mask_personal(spark: SparkSession, docs: DataFrame, tables: str) -> DataFram
     """All documents, with their personal data replaced by its kind; ``n_chars`` follows the new text."""
     into = free_name(docs, "personal")
     found = find_personal_data(docs, learn_personal_data(docs), into=into)
-    text = masked(F.col("text"), F.col(into)["spans"])
-    changed = {"text": text} | ({"n_chars": F.when(F.size(F.col(into)["spans"]) > 0, F.length(text).cast("long"))
-                                 .otherwise(F.col("n_chars"))} if "n_chars" in docs.columns else {})
-    return found.withColumns(changed).select(docs.columns)
+    found = found.withColumn("text", masked(F.col("text"), F.col(into)["spans"]))
+    if "n_chars" in docs.columns:
+        found = found.withColumn("n_chars", F.when(F.size(F.col(into)["spans"]) > 0, F.length("text").cast("long"))
+                                 .otherwise(F.col("n_chars")))
+    return found.select(docs.columns)
 
 
 def pack(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
