@@ -25,6 +25,9 @@ from pricelens.llm.texts import append_results
 RESULT = T.StructType([T.StructField("n_tokens", T.LongType()),
                        T.StructField("prefix_tokens", T.ArrayType(T.IntegerType()))])
 
+#: Characters of a chunk whose counts fit 16 bits for certain: a character has at most 4 bytes, and a token at least one.
+COUNTED_CHUNK = 65_535 // 4
+
 #: White space as the vocabulary's split pattern sees it; a run of it before a word is split before its last sign.
 _RUN = re.compile("[\t-\r \x85\xa0  -     　]{2,}(?=\\S)")
 
@@ -107,7 +110,7 @@ class PrefixCounter(dict):
     def _ordinary(self, text: str) -> tuple[np.ndarray, int]:
         """Counts after each character, and the count of the whole text."""
         chunks = text.replace(" ", "\0 ").split("\0")
-        if SPACES.search(text) or len(chunks) != text.count(" ") + 1 or max(map(len, chunks)) > 60_000:
+        if SPACES.search(text) or len(chunks) != text.count(" ") + 1 or max(map(len, chunks)) > COUNTED_CHUNK:
             counts = self._split(text)
             return counts, int(counts[-1]) if len(counts) else 0
         found = list(map(self.__getitem__, chunks))

@@ -48,6 +48,17 @@ def test_every_prefix_has_the_librarys_count(byte_vocabulary):
         assert counter.count(text).tolist() == whole, repr(text)
 
 
+def test_long_text_without_spaces(byte_vocabulary):
+    """Made up: rare signs take up to three tokens each, so the count passes 65,535."""
+    text = "".join(map(chr, range(0x4e00, 0x9f00))) * 2
+    for part in (text, text[:25_000], "a b " + text):
+        counts = PrefixCounter(byte_vocabulary).count(part)
+        library = Tokenizer.from_file(byte_vocabulary)
+        assert counts[-1] == len(library.encode(part, add_special_tokens=False).ids)
+        assert (counts[1:] >= counts[:-1] - 2).all()
+    assert counts[-1] > 65_535
+
+
 def test_token_counts_of_odd_rows(odd_docs, no_docs, byte_vocabulary):
     library = Tokenizer.from_file(byte_vocabulary)
     counted = count_prefix_tokens(odd_docs, byte_vocabulary, into="counted")
