@@ -1,9 +1,10 @@
 """Benchmark passages in documents, found even when their numbers, names or units were changed.
 
 Both sides are written as templates: numbers, units after a number and names within a sentence
-become typed placeholders, case and punctuation go. Windows of five template words
-are hashed and joined. Each match lines the document up with the item; there, windows are
-compared one by one and the placeholders' values must map to each other one to one, so
+become typed placeholders, case and punctuation go. Windows of five words are hashed and
+joined, as templates and as plain words: what counts as a name depends on the punctuation
+and case around it, which a copy can lack. Each match lines the document up with the item;
+there, words are compared one by one in both forms and the placeholders' values must map to each other one to one, so
 that "3 apples and 3 pears" matches "7 apples and 7 pears" but not "7 apples and 8 pears".
 
 Only DataFrame functions are used. Windows of the documents start at every few words,
@@ -44,17 +45,37 @@ def template_words(text: Column) -> Column:
     return _words(F.regexp_replace(text, NUMBER, "⟨number⟩"))
 
 
-def _window_hashes(words: Column, step: int) -> Column:
-    """Hashes of the windows that start at every ``step``-th word; a shorter text is one window."""
-    starts = F.sequence(F.lit(0), F.greatest(F.size(words) - WINDOW, F.lit(0)), F.lit(step))
-    return F.transform(starts, lambda i: F.xxhash64(F.slice(words, i + 1, WINDOW)))
+def _window_hashes(template: Column, plain: Column, step: int) -> Column:
+    """Two hashes for each window that starts at every ``step``-th word: of its template and of its plain words.
+
+    The second is null where both are equal. A shorter text is one window.
+    """
+    starts = F.sequence(F.lit(0), F.greatest(F.size(template) - WINDOW, F.lit(0)), F.lit(step))
+
+    def both(i: Column) -> Column:
+        typed, raw = F.slice(template, i + 1, WINDOW), F.slice(plain, i + 1, WINDOW)
+        return F.array(F.xxhash64(typed), F.when(typed != raw, F.xxhash64(raw)))
+
+    return F.flatten(F.transform(starts, both))
+
+
+def _places() -> Column:
+    return F.sequence(F.lit(0), F.size("item_words") - 1)
+
+
+def _at(words: str, i: Column) -> Column:
+    """The document's word that the alignment puts beside the item's word ``i``; null outside the document."""
+    return F.get(F.col(words), i + F.col("shift"))
+
+
+def _same_word(i: Column) -> Column:
+    return _at("doc_raw", i).eqNullSafe(F.col("item_raw")[i])
 
 
-def _matched(doc: Column, item: Column, shift: Column) -> Column:
-    """The item's window starts whose words equal the document's, ``shift`` words further on."""
-    starts = F.sequence(F.lit(0), F.greatest(F.size(item) - WINDOW, F.lit(0)))
-    return F.filter(starts, lambda q: (q + shift >= 0) & (
-        F.slice(doc, F.greatest(q + shift, F.lit(0)) + 1, WINDOW) == F.slice(item, q + 1, WINDOW)))
+def _matched(fits: Column) -> Column:
+    """The item's window starts whose words all fit."""
+    starts = F.sequence(F.lit(0), F.greatest(F.size("item_words") - WINDOW, F.lit(0)))
+    return F.filter(starts, lambda q: ~F.array_contains(F.slice(fits, q + 1, WINDOW), F.lit(False)))
 
 
 def _with(value: Column, use: Callable[[Column], Column]) -> Column:
@@ -68,12 +89,12 @@ def _one_to_one(pairs: Column) -> Column:
             & (F.size(pairs) == F.size(F.array_distinct(F.transform(pairs, lambda p: p["doc"])))))
 
 
-def _value_pairs(matched: Column, doc_raw: Column) -> Column:
+def _value_pairs(matched: Column) -> Column:
     """What stands at the placeholders of the matched windows: distinct pairs of ``item`` and ``doc``."""
-    slots = F.filter(F.sequence(F.lit(0), F.size("item_words") - 1), lambda i: F.col("item_words")[i].contains("⟨")
+    slots = F.filter(_places(), lambda i: F.col("item_words")[i].contains("⟨")
                      & F.exists(matched, lambda q: (q <= i) & (i < q + WINDOW)))
     return F.array_distinct(F.transform(slots, lambda i: F.struct(
-        F.col("item_raw")[i].alias("item"), F.get(doc_raw, i + F.col("shift")).alias("doc"))))
+        F.col("item_raw")[i].alias("item"), _at("doc_raw", i).alias("doc"))))
 
 
 def _find(docs: DataFrame, items: DataFrame, step: int) -> DataFrame:
@@ -82,13 +103,15 @@ def _find(docs: DataFrame, items: DataFrame, step: int) -> DataFrame:
     The outer form of explode keeps the optimizer from adding a filter on the windows' number,
     which would compute every document's template a second time.
     """
-    windows = items.select("item_id", F.posexplode_outer(_window_hashes(F.col("item_words"), 1)).alias("q", "hash"))
-    hits = (docs.select("doc_id", "text", "doc_words", F.posexplode_outer("hashes").alias("p", "hash"))
+    hashes = _window_hashes(F.col("item_words"), F.col("item_raw"), 1)
+    windows = (items.select("item_id", F.posexplode_outer(hashes).alias("q", "hash"))
+               .select("item_id", F.shiftright("q", 1).alias("q"), "hash"))
+    hits = (docs.select("doc_id", "doc_raw", "doc_words", F.posexplode_outer("hashes").alias("p", "hash"))
             .join(F.broadcast(windows), "hash").join(F.broadcast(items), "item_id")
-            .withColumn("shift", F.col("p") * step - F.col("q")))
+            .withColumn("shift", F.shiftright("p", 1) * step - F.col("q")))
     same_size = (F.size("item_words") >= WINDOW) | (F.size("doc_words") == F.size("item_words"))
-    matched = _with(_matched(F.col("doc_words"), F.col("item_words"), F.col("shift")), lambda m: _with(
-        _words(F.col("text")), lambda raw: F.when(_with(_value_pairs(m, raw), _one_to_one) & same_size, m)))
+    fits = F.transform(_places(), lambda i: _same_word(i) | _at("doc_words", i).eqNullSafe(F.col("item_words")[i]))
+    matched = _with(_matched(fits), lambda m: F.when(_with(_value_pairs(m), _one_to_one) & same_size, m))
     covered = F.size(F.array_distinct(F.flatten(F.collect_set("matched"))))
     return (hits.select("doc_id", "item_id", "item_windows", matched.alias("matched")).groupBy("doc_id", "item_id")
             .agg((covered / F.first("item_windows")).alias("coverage")))
@@ -108,9 +131,9 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, text_col: str = "t
              .withColumn("item_windows", F.greatest(F.size("item_words") - WINDOW + 1, F.lit(1))))
     known = items.agg(F.min("item_windows").alias("least"), F.sum("item_windows").alias("total")).first()
     step = min(LONGEST_STEP, known.least or 1)
-    blocks = 1 + (known.total or 0) // BLOCK_WINDOWS
-    words = (docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text"),
+    blocks = 1 + 2 * (known.total or 0) // BLOCK_WINDOWS  # a window can have two hashes
+    words = (docs.select(F.col(id_col).alias("doc_id"), _words(F.col(text_col)).alias("doc_raw"),
                          template_words(F.col(text_col)).alias("doc_words"))
-             .withColumn("hashes", _window_hashes(F.col("doc_words"), step)))
+             .withColumn("hashes", _window_hashes(F.col("doc_words"), F.col("doc_raw"), step)))
     found = [_find(words, items.where(F.pmod(F.xxhash64("item_id"), F.lit(blocks)) == b), step) for b in range(blocks)]
     return reduce(DataFrame.union, found).where(F.col("coverage") >= COVERAGE)

@@ -47,6 +47,17 @@ def test_changed_values_are_found_only_if_consistent(spark):
     }
     docs = spark.createDataFrame(list(texts.items()), "doc_id long, text string")
     found = {(r.doc_id, r.item_id) for r in find_contamination(docs, items).collect()}
-    assert found - {(9, 1)} == {(1, 1), (2, 1), (7, 4)}
+    assert found == {(1, 1), (2, 1), (7, 4), (9, 1)}
     assert find_contamination(docs.where("false"), items).count() == 0
     assert find_contamination(docs, items.where("false")).count() == 0
+
+
+def test_copies_without_punctuation_or_case_are_found(spark):
+    """Made up: every sentence begins with a word that looks like a name once the full stop before it is gone."""
+    item = ("The baker rises early. Bread needs time. Flour comes from Anna and water from the well. Guests wait outside. "
+            "Later the shop closes. Nobody is hungry.")
+    bare = item.replace(".", "")
+    texts = [item, bare, item.replace(".", ","), item.upper(), item.lower(), bare.replace("Anna", "Olga"), "The baker sleeps. " * 9]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = find_contamination(docs, spark.createDataFrame([(1, item)], "item_id long, text string")).collect()
+    assert {r.doc_id: r.coverage for r in found} == dict.fromkeys(range(6), 1.0)
