@@ -4,8 +4,9 @@ Both sides are written as templates: numbers, units after a number and names wit
 become typed placeholders, case and punctuation go. Windows of five words are hashed and
 joined, as templates and as plain words: what counts as a name depends on the punctuation
 and case around it, which a copy can lack. Each match lines the document up with the item;
-there, words are compared one by one in both forms and the placeholders' values must map to each other one to one, so
-that "3 apples and 3 pears" matches "7 apples and 7 pears" but not "7 apples and 8 pears".
+there, words are compared one by one in both forms. Changed values must map to each other one
+to one, so that "3 apples and 3 pears" matches "7 apples and 7 pears" but not "7 apples and 8
+pears"; one that doesn't counts as another word and spoils only the windows that hold it.
 
 Only DataFrame functions are used. Windows of the documents start at every few words,
 windows of the items at every word, which is enough to meet every long match.
@@ -83,10 +84,9 @@ def _with(value: Column, use: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), use)[0]
 
 
-def _one_to_one(pairs: Column) -> Column:
-    """Whether each value of the item stands for one value of the document, and the other way round."""
-    return ((F.size(pairs) == F.size(F.array_distinct(F.transform(pairs, lambda p: p["item"]))))
-            & (F.size(pairs) == F.size(F.array_distinct(F.transform(pairs, lambda p: p["doc"])))))
+def _consistent(i: Column, pairs: Column) -> Column:
+    """Whether the item's value at ``i`` stands for one value of the document everywhere, and the other way round."""
+    return ~F.exists(pairs, lambda p: (p["item"] == F.col("item_raw")[i]) != p["doc"].eqNullSafe(_at("doc_raw", i)))
 
 
 def _value_pairs(matched: Column) -> Column:
@@ -111,7 +111,8 @@ def _find(docs: DataFrame, items: DataFrame, step: int) -> DataFrame:
             .withColumn("shift", F.shiftright("p", 1) * step - F.col("q")))
     same_size = (F.size("item_words") >= WINDOW) | (F.size("doc_words") == F.size("item_words"))
     fits = F.transform(_places(), lambda i: _same_word(i) | _at("doc_words", i).eqNullSafe(F.col("item_words")[i]))
-    matched = _with(_matched(fits), lambda m: F.when(_with(_value_pairs(m), _one_to_one) & same_size, m))
+    matched = _with(fits, lambda fit: _with(_value_pairs(_matched(fit)), lambda pairs: F.when(same_size, _matched(
+        F.transform(_places(), lambda i: fit[i] & (_same_word(i) | _consistent(i, pairs)))))))
     covered = F.size(F.array_distinct(F.flatten(F.collect_set("matched"))))
     return (hits.select("doc_id", "item_id", "item_windows", matched.alias("matched")).groupBy("doc_id", "item_id")
             .agg((covered / F.first("item_windows")).alias("coverage")))

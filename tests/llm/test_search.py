@@ -61,3 +61,13 @@ def test_copies_without_punctuation_or_case_are_found(spark):
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
     found = find_contamination(docs, spark.createDataFrame([(1, item)], "item_id long, text string")).collect()
     assert {r.doc_id: r.coverage for r in found} == dict.fromkeys(range(6), 1.0)
+
+
+def test_one_inconsistent_value_spoils_only_its_windows(spark):
+    """Made up: a long passage names a number twice, and copies change one of the two."""
+    words = [a + b for a in ("lo", "mer", "tas", "vin", "qua", "sil", "dro") for b in ("na", "ter", "mi", "pol", "gre", "shu", "ka")]
+    item = " ".join([*words[:20], "12", *words[20:40], "12", *words[40:]])
+    texts = [item.replace("12", "13", 1), item.replace("12", "31", 1).replace("12", "32"), item.replace("12", "31")]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = find_contamination(docs, spark.createDataFrame([(1, item)], "item_id long, text string")).collect()
+    assert {r.doc_id: round(r.coverage * 47) for r in found} == {0: 42, 2: 47}
