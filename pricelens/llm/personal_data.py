@@ -247,7 +247,7 @@ def rewrite(kind: str, value: str, rng: random.Random) -> str:
 
 
 def training_windows(docs: DataFrame, sample: int, text_col: str = "text") -> list[tuple[str, list[tuple[str, int, int]]]]:
-    """At most ``sample`` windows around labelled values, other digits and at signs, picked by hash."""
+    """At most ``sample`` distinct windows around labelled values, other digits and at signs, picked by hash."""
     spot = T.StructType([T.StructField("text", T.StringType()), T.StructField("spans", T.ArrayType(SPAN))])
     result = T.StructType([T.StructField("windows", T.ArrayType(spot))])
 
@@ -268,7 +268,7 @@ def training_windows(docs: DataFrame, sample: int, text_col: str = "text") -> li
         return function
 
     rows = append_results(docs, text_col, "found", result, make, keep=[]).select(F.explode("found.windows").alias("w"))
-    chosen = rows.select("w.*").orderBy(F.xxhash64("text"), "text").limit(sample).collect()
+    chosen = rows.select("w.*").distinct().orderBy(F.xxhash64("text"), "text").limit(sample).collect()
     return [(r.text, [(s.kind, s.start, s.end) for s in r.spans]) for r in chosen]
 
 

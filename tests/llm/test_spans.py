@@ -99,3 +99,10 @@ def test_masking(spark):
     found = personal.find_personal_data(docs, None)
     texts = {r.doc_id: r.t for r in found.select("doc_id", personal.masked(F.col("text"), F.col("personal.spans")).alias("t")).collect()}
     assert texts == {1: "write to <email> or <ip> é", 2: None, 3: "nothing"}
+
+
+def test_copies_fill_one_place_of_the_training_sample(spark):
+    """Made up: one text many times over, and a few others."""
+    texts = ["call 555 now"] * 300 + [f"room {i} is free" for i in range(20)]
+    docs = spark.createDataFrame([(t,) for t in texts], "text string")
+    assert sorted(text for text, _ in personal.training_windows(docs, 21)) == sorted(set(texts))
