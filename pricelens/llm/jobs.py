@@ -6,9 +6,10 @@ others. Vocabulary files come from the folder that TOKENIZER_DIR names.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from pricelens.llm.collocations import mine_collocations
 from pricelens.llm.decontamination import find_contamination
 from pricelens.llm.encoding import vocabulary_path
 from pricelens.llm.language_model import score_texts
@@ -19,12 +20,15 @@ from pricelens.llm.personal_data import find_personal_data, learn_personal_data
 from pricelens.llm.secret_scan import KINDS as SECRET_KINDS
 from pricelens.llm.secret_scan import learn_secrets, scan_secrets
 from pricelens.llm.simhash import near_duplicate_groups
+from pricelens.llm.source_mixing import mix_sources
 from pricelens.llm.token_counts import count_prefix_tokens, longest_prefix
 from pricelens.llm.token_files import new_token_folder, token_file_index, write_token_files
 from pricelens.llm.toxicity import learn_toxicity, score_toxicity
 from pricelens.sources.tables import read_table
 
 TOKEN_LIMIT = 1024
+#: Weights of the sources in order of their names, repeating.
+SOURCE_WEIGHTS = (5.0, 2.0, 1.0)
 SEQUENCE_LENGTH = 4096
 END_ID = 2
 
@@ -124,3 +128,18 @@ def score_document_likelihood(spark: SparkSession, tables: str) -> DataFrame:
     scored = score_texts(documents(spark, tables), fold() != 1, vocabulary, end_id=49407)
     return scored.select(F.col("id").alias("doc_id"), (fold("id") == 1).alias("held_out"), "n_tokens", "n_known",
                          "train_tokens", "base_score", "score")
+
+
+def mix_document_sources(spark: SparkSession, tables: str) -> DataFrame:
+    """How often a training mix takes every document, if sources weigh 5, 2 and 1 in turn and repeat at most 3 times."""
+    docs = read_table(spark, tables, "documents").select("doc_id", "text", "source")
+    turn = (F.row_number().over(Window.orderBy(F.asc_nulls_last("source"))) - 1) % len(SOURCE_WEIGHTS)
+    weights = docs.select("source").distinct().withColumn("weight", F.get(F.array(*map(F.lit, SOURCE_WEIGHTS)), turn))
+    mixed = mix_sources(docs, weights, most=3.0)
+    return mixed.select("doc_id", F.col("mix.words").alias("size"), F.col("mix.source_words").alias("source_size"), "mix.target",
+                        (F.col("mix.words") * F.col("mix.copies")).alias("taken"))
+
+
+def find_collocations(spark: SparkSession, tables: str) -> DataFrame:
+    """The 2,000 phrases of each language whose words stand together most above chance, of those that occur 100 times."""
+    return mine_collocations(read_table(spark, tables, "documents"), least=100, top=2000)
