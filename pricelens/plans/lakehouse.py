@@ -27,6 +27,7 @@ from pricelens.plans.common import api_responses, bronze_listings, rule_book
 from pricelens.rules import RuleBook
 from pricelens.session import fresh_folder
 from pricelens.sources import files as IO
+from pricelens.sources.key_columns import columns_of_keys
 
 SILVER_V1_COLUMNS = ["asin", "title", "price", "rating", "source", "ratingCount", "brand", "load_id"]
 SILVER_V2_COLUMNS = ["asin", "product_title", "product_price", "product_star_rating", "source", "ratingCount",
@@ -120,23 +121,6 @@ def unpack_replies(responses: DataFrame) -> DataFrame:
         "source", "item")
 
 
-#: New item keys that become columns, per batch; the rest of an item's keys share one column.
-MAX_NEW_COLUMNS = 200
-
-
-def extra_item_keys(items: DataFrame, known: set[str], max_keys: int = MAX_NEW_COLUMNS) -> list[str]:
-    """Item keys beyond the bronze layout that can join its schema, the most used ones first.
-
-    Column names ignore case, so a key that differs from a known name or another key only
-    in case gets no column of its own.
-    """
-    taken = [k.lower() for k in known]
-    keys = (items.select(F.explode(F.map_keys(_item_map())).alias("key")).where(~F.lower("key").isin(taken))
-            .groupBy(F.lower("key")).agg(F.min("key").alias("key"), F.count("*").alias("n"))
-            .orderBy(F.desc("n"), "key").limit(max_keys).collect())
-    return sorted(r["key"] for r in keys)
-
-
 def _item_map() -> F.Column:
     return F.try_variant_get("item", "$", "map<string,variant>")
 
@@ -157,9 +141,9 @@ def load_bronze_batch(responses: DataFrame, bronze_path: str, quarantine_path: s
     """Unpack replies and append them to the bronze table as one stamped batch.
 
     Replies whose response_id is already in bronze are skipped (re-runs append nothing
-    twice); item keys outside the bronze layout are added as nullable text columns, and what has no
-    column of its own (names that clash, very many keys) stays in ``other_keys`` as JSON;
-    replies with a body that is not valid JSON go to ``quarantine_path``.
+    twice). Every item key outside the bronze layout has a nullable text column, the same one in
+    every load (see ``pricelens.sources.key_columns``; the list lies beside the table). Replies
+    with a body that is not valid JSON go to ``quarantine_path``.
     Returns the appended rows.
     """
     spark = responses.sparkSession
@@ -167,13 +151,11 @@ def load_bronze_batch(responses: DataFrame, bronze_path: str, quarantine_path: s
     if IO.layer_exists(spark, bronze_path):
         done = IO.read_layer(spark, bronze_path).select("response_id").distinct()
         items = items.join(done, "response_id", "left_anti")
-    known = {k for k, _ in BRONZE_ITEM_FIELDS} | {*items.columns, "ingestion_timestamp", "load_id", "other_keys"}
-    extras = extra_item_keys(items, known)
-    stamp = F.lit(at).cast("timestamp") if at is not None else F.current_timestamp()
-    batch = items.withColumns({k: _item_text(k) for k in extras})
     fields = [k for k, _ in BRONZE_ITEM_FIELDS]
-    others = F.map_filter(_item_map(), lambda k, _: ~k.isin([*fields, *extras]))
-    batch = batch.withColumn("other_keys", F.when(F.size(others) > 0, F.to_json(others)))
+    keys = items.select(F.explode(F.map_keys(_item_map())).alias("key")).where(~F.col("key").isin(fields))
+    extras = columns_of_keys(keys, f"{bronze_path.rstrip('/')}_keys", [*fields, *items.columns, "ingestion_timestamp", "load_id"])
+    stamp = F.lit(at).cast("timestamp") if at is not None else F.current_timestamp()
+    batch = items.withColumns({column: _item_text(key) for key, column in extras.items()})
     batch = batch.drop("item").withColumn("ingestion_timestamp", stamp)
     if load_id is not None:
         batch = batch.withColumn("load_id", F.lit(load_id))

@@ -2,47 +2,116 @@
 
 from __future__ import annotations
 
+import re
 import uuid
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from functools import reduce
+from itertools import islice
+from urllib.parse import unquote
 
+import pyarrow as pa
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from pricelens.functions.replies import is_object
 
-def read_json_dir(spark: SparkSession, path: str, schema: T.StructType | str | None = None) -> DataFrame:
-    """Multi-line JSON documents; a top-level array gives a row per element."""
-    reader = spark.read.option("multiLine", True)
-    if schema is not None:
-        reader = reader.schema(schema)
-    return reader.json(path)
+
+def list_files(spark: SparkSession, path: str | list[str]) -> DataFrame:
+    """The ``file`` paths in a folder and its sub-folders; no file is opened."""
+    found = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(path)
+    return found.select(F.col("_metadata.file_path").alias("file"))
+
+
+def files_not_in(spark: SparkSession, path: str, seen: DataFrame) -> list[str]:
+    """Paths of the folder's files that the column ``file`` of ``seen`` lacks, as Spark's readers take them."""
+    return [unquote(r["file"]) for r in list_files(spark, path).join(seen.select("file"), "file", "left_anti").collect()]
+
+
+def _whole_files(spark: SparkSession, path: str | list[str]) -> DataFrame:
+    texts = spark.read.text(path, wholetext=True, recursiveFileLookup=True)
+    return texts.select(F.col("_metadata.file_path").alias("file"), "value")
 
 
-def read_json_objects(spark: SparkSession, path: str) -> DataFrame:
-    """Whole-file JSON arrays, keeping only elements that are objects.
+def read_json_dir(spark: SparkSession, path: str | list[str]) -> DataFrame:
+    """Whole JSON documents, a row for each file: ``file`` and ``doc`` (VARIANT), null if the file holds no JSON object."""
+    doc = F.try_parse_json("value")
+    return _whole_files(spark, path).select("file", F.when(is_object(doc), doc).alias("doc"))
 
-    Each file becomes one text value; arrays are parsed as VARIANT so one non-object
-    element does not spoil the file. Rows carry the source ``file``, the element
-    position ``pos`` and the element as VARIANT ``item``. Empty or missing arrays give
-    no rows.
+
+#: What tells where an element of a JSON array ends: texts, whose signs don't count, brackets and commas.
+_JSON_MARKS = re.compile(r'"(?:[^"\\]|\\.)*"|[\[\]{},]', re.DOTALL)
+
+
+def array_elements(text: str) -> Iterator[str]:
+    """The text of each element of a JSON array, valid or not; none if the text holds no array."""
+    begin = text.find("[") + 1
+    if not begin or text[:begin - 1].strip("\ufeff \t\r\n"):
+        return
+    depth = 0
+    for mark in _JSON_MARKS.finditer(text, begin):
+        sign = mark[0]
+        if sign == "{" or sign == "[":
+            depth += 1
+        elif depth == 0 and sign in ",]}":
+            yield text[begin:mark.start()]
+            begin = mark.end()
+            if sign != ",":
+                return
+        elif sign == "}" or sign == "]":
+            depth -= 1
+    yield text[begin:]
+
+
+def read_json_objects(spark: SparkSession, path: str | list[str]) -> DataFrame:
+    """The objects in files that hold one JSON array each: ``file``, ``pos`` in the array from 0, ``item`` (VARIANT).
+
+    Every element is read on its own: elements that are no objects or no valid JSON give no
+    row, and cost no other element. Neither do empty files and arrays give rows. The last element of
+    a file that was cut off is lost. A file must fit one text value (2 GB).
     """
-    files = (spark.read.option("wholetext", True).text(path)
-             .withColumn("file", F.input_file_name()))
-    elements = files.select(
-        "file", F.posexplode(F.try_variant_get(F.try_parse_json("value"), "$", "array<variant>"))
-        .alias("pos", "item"))
-    return elements.where(F.schema_of_variant("item").startswith("OBJECT"))
+    def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for file, text in zip(batch.column("file"), batch.column("value"), strict=True):
+                elements = enumerate(array_elements(text.as_py() or ""))
+                while some := list(islice(elements, 10_000)):
+                    places, values = zip(*some, strict=True)
+                    yield pa.RecordBatch.from_arrays(
+                        [pa.array([file.as_py()] * len(some)), pa.array(places, pa.int32()), pa.array(values, pa.string())],
+                        ["file", "pos", "value"])
+
+    elements = _whole_files(spark, path).mapInArrow(split, "file string, pos int, value string")
+    return elements.select("file", "pos", F.try_parse_json("value").alias("item")).where(is_object("item"))
+
+
+def _files_by_header(spark: SparkSession, path: str) -> list[list[str]]:
+    """The folder's CSV files, grouped by their first line."""
+    lines = spark.read.text(path).where("_metadata.file_block_start = 0").select(
+        F.col("_metadata.file_path").alias("file"), F.ltrim(F.col("value"), F.lit("\ufeff")).alias("value"),
+        F.monotonically_increasing_id().alias("at"))
+    headers = lines.groupBy("file").agg(F.min_by("value", "at").alias("header"))
+    groups = headers.groupBy("header").agg(F.sort_array(F.collect_list("file")).alias("files")).collect()
+    return [[unquote(f) for f in g["files"]] for g in groups]
 
 
 def read_csv(spark: SparkSession, path: str, schema: T.StructType | str | None = None,
              na_values: Sequence[str] = ("", "NA", "N/A", "NaN", "nan", "null", "NULL")) -> DataFrame:
-    """Headed UTF-8 CSV (a BOM is ignored); common missing-value markers become null."""
+    """Headed UTF-8 CSV (a byte-order mark is ignored); common missing-value markers become null.
+
+    Columns go by their names: the files of a folder may order them differently, and a file
+    that lacks one gives null. With a ``schema``, all files must hold its columns in its order.
+    """
     reader = (spark.read.option("header", True).option("multiLine", True)
               .option("escape", '"').option("encoding", "UTF-8"))
+    groups = _files_by_header(spark, path) if schema is None else []
     if schema is not None:
-        reader = reader.schema(schema)
-    df = reader.csv(path)
+        df = reader.schema(schema).csv(path)
+    elif len(groups) < 2:
+        df = reader.csv(path)
+    else:
+        parts = [reader.option("basePath", path).csv(files) for files in groups]
+        df = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parts)
     markers = list(na_values)
     return df.withColumns({
         f.name: F.when(~F.col(f"`{f.name}`").isin(markers), F.col(f"`{f.name}`"))

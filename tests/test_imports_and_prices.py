@@ -71,7 +71,21 @@ def test_item_keys_never_change_other_columns(spark, out_dir):
                                            "status int, fetched_at timestamp, body string")
     found = load_bronze_batch(replies, f"{out_dir}/bronze").first().asDict()
     assert (found["category"], found["title"], found["a.b"], found["x[y"]) == ("phones", "t", "dot", "bracket")
-    assert json.loads(found["other_keys"]) == {"category": "wrong", "Title": "wrong"}
+    assert (found["category_2"], found["Title_2"]) == ("wrong", "wrong")
+
+
+def test_an_item_key_keeps_its_column_in_later_loads(spark, out_dir):
+    """Made up: 300 new keys at once, and then a key that differs from a known one only in case."""
+    def load(response_id: int, item: dict):
+        row = (response_id, "search_sa", "SA", "phones", 200, dt.datetime(2026, 3, 1), json.dumps({"shopping": [item]}))
+        replies = spark.createDataFrame([row], "response_id long, platform string, market string, category string, "
+                                               "status int, fetched_at timestamp, body string")
+        return {r.response_id: r.asDict() for r in load_bronze_batch(replies, f"{out_dir}/bronze").collect()}
+
+    load(1, {"title": "a", "colour": "red"} | {f"key{i}": i for i in range(300)})
+    found = load(2, {"title": "b", "Colour": "blue", "colour": "green", "key299": "last"})
+    assert (found[1]["colour"], found[1]["Colour_2"], found[1]["key7"], found[1]["key299"]) == ("red", None, "7", "299")
+    assert (found[2]["colour"], found[2]["Colour_2"], found[2]["key7"], found[2]["key299"]) == ("green", "blue", None, "last")
 
 
 def test_brand_summary_survives_huge_prices(spark):
