@@ -22,7 +22,7 @@ from pricelens.functions import prices as P
 from pricelens.functions import text as TX
 from pricelens.operators import cleaning as C
 from pricelens.operators import replies as R
-from pricelens.operators.upsert import latest_per_key, upsert
+from pricelens.operators.upsert import latest_per_key, read_parts, upsert_parts
 from pricelens.plans.common import api_responses, bronze_listings, rule_book
 from pricelens.rules import RuleBook
 from pricelens.session import fresh_folder
@@ -82,13 +82,31 @@ def land_responses(responses: DataFrame, landing_path: str) -> DataFrame:
     fresh = (responses.where((F.col("status") == 200) & F.col("body").isNotNull())
              .select("response_id", "platform", F.lower("category").alias("category"), "fetched_at", "body")
              .dropDuplicates(["response_id"]))
-    if IO.layer_exists(spark, landing_path, "json"):
-        fresh = fresh.join(read_landed(spark, landing_path).select("response_id"), "response_id", "left_anti")
+    landed = index_landed(spark, landing_path)
+    if landed is not None:
+        fresh = fresh.join(landed, "response_id", "left_anti")
     (fresh.write.mode("append").partitionBy("platform", "category")
      .option("timestampFormat", _TS_FORMAT).option("encoding", "UTF-8").json(landing_path))
+    index_landed(spark, landing_path)
     return read_landed(spark, landing_path)
 
 
+def index_landed(spark: SparkSession, landing_path: str) -> DataFrame | None:
+    """Ids of all landed replies, kept in a small table beside the landing folder; None before the first landing.
+
+    The table names the file of each id. Only files that it doesn't name yet are read, so landed
+    bodies are read once, also if a run stopped between landing them and listing them.
+    """
+    if not IO.layer_exists(spark, landing_path, "json"):
+        return None
+    index = f"{landing_path.rstrip('/')}_ids"
+    new = IO.files_not_in(spark, landing_path, IO.read_layer(spark, index)) if IO.layer_exists(spark, index) else landing_path
+    if new:
+        rows = spark.read.schema("response_id long").json(new)
+        IO.append_evolving(rows.select("response_id", F.col("_metadata.file_path").alias("file")), index)
+    return IO.read_layer(spark, index).select("response_id")
+
+
 def read_landed(spark: SparkSession, landing_path: str) -> DataFrame:
     landed = (spark.read.schema(LANDED_SCHEMA).option("timestampFormat", _TS_FORMAT)
               .json(landing_path))
@@ -201,10 +219,7 @@ def silver_v1(bronze: DataFrame, rules: RuleBook) -> DataFrame:
 
 def upsert_silver_v1(spark: SparkSession, batch: DataFrame, silver_root: str, rules: RuleBook) -> DataFrame:
     """Upsert a bronze batch into the silver v1 layer by title; the first run is a full load."""
-    current = IO.read_snapshot(spark, silver_root)
-    merged = upsert(current, clean_bronze_v1(batch, rules), ["title"], newest_first())
-    IO.overwrite_layer(spark, merged, silver_root)
-    return IO.read_snapshot(spark, silver_root)
+    return upsert_parts(clean_bronze_v1(batch, rules), silver_root, ["title"], newest_first())
 
 
 def silver_incremental(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -387,7 +402,7 @@ def refresh_lakehouse_run(spark: SparkSession, responses: DataFrame, bronze_base
     load_bronze_batch(to_unpack, appended, f"{root}/quarantine", at=at, load_id=last_load + 1)
     new_rows = IO.read_layer(spark, appended)
     silver_root = f"{root}/silver"
-    if IO.latest_snapshot(spark, silver_root) is None:
+    if read_parts(spark, silver_root) is None:
         upsert_silver_v1(spark, bronze_base, silver_root, rules)
     silver = upsert_silver_v1(spark, new_rows, silver_root, rules)
     publish_gold(spark, silver, f"{root}/gold", brand_summary(silver),

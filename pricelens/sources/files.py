@@ -19,9 +19,9 @@ from pricelens.functions.replies import is_object
 
 
 def list_files(spark: SparkSession, path: str | list[str]) -> DataFrame:
-    """The ``file`` paths in a folder and its sub-folders; no file is opened."""
-    found = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(path)
-    return found.select(F.col("_metadata.file_path").alias("file"))
+    """The ``file`` paths in a folder and its sub-folders, as Spark listed them; no file is opened."""
+    found = spark.read.text(path, recursiveFileLookup=True).inputFiles()
+    return spark.createDataFrame([(re.sub("^file:/+", "file:/", f),) for f in found], "file string")
 
 
 def files_not_in(spark: SparkSession, path: str, seen: DataFrame) -> list[str]:
@@ -213,6 +213,15 @@ def overwrite_layer(spark: SparkSession, df: DataFrame, root: str, fmt: str = "p
     return path
 
 
+def replaced_versions(spark: SparkSession, root: str, keep: int = 2) -> list[str]:
+    """Folders of all but the newest ``keep`` versions, oldest first, for whoever cleans the storage.
+
+    Nothing is deleted here: only the caller knows whether a reader still uses an old version.
+    """
+    log = spark.read.parquet(_version_log(root)).orderBy("version").collect()
+    return [r["path"] for r in log[:max(0, len(log) - keep)]]
+
+
 def publish_table(df: DataFrame, name: str, path: str | None = None) -> None:
     """Create or replace a catalog table (stored at ``path`` when given)."""
     writer = df.write.mode("overwrite").format("parquet")

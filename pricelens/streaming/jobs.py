@@ -8,9 +8,8 @@ from pyspark.sql import functions as F
 from pricelens.operators.cleaning import first_per_key
 from pricelens.plans.common import rule_book
 from pricelens.plans.lakehouse import BRONZE_COLUMNS, newest_first, SILVER_V1_COLUMNS, clean_bronze_v1, unpack_replies
-from pricelens.operators.upsert import upsert
+from pricelens.operators.upsert import read_parts, upsert_parts
 from pricelens.session import fresh_folder
-from pricelens.sources import files as IO
 from pricelens.sources.tables import read_table, table_path
 
 
@@ -100,17 +99,15 @@ def silver_upsert_stream(spark: SparkSession, bronze: DataFrame, silver_root: st
     order-independent, so late batches of older loads never overwrite newer rows.
     """
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        current = IO.read_snapshot(spark, silver_root)
-        merged = upsert(current, clean_bronze_v1(batch, rules), ["title"], newest_first())
-        IO.overwrite_layer(spark, merged, silver_root)
+        upsert_parts(clean_bronze_v1(batch, rules), silver_root, ["title"], newest_first())
 
     run_to_end(bronze.writeStream.foreachBatch(write_batch), checkpoint)
 
 
-def stream_silver_upsert(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Silver kept current from bronze read as a stream; returns the final silver rows."""
+def stream_silver_upsert(spark: SparkSession, base_dir: str, out_dir: str | None = None, max_files: int = 1000) -> DataFrame:
+    """Silver kept current from bronze read as a stream, ``max_files`` at a time; returns the final silver rows."""
     rules = rule_book(spark, base_dir)
     root = out_dir or fresh_folder(spark, "stream-silver")
-    silver_upsert_stream(spark, table_stream(spark, base_dir, "bronze_listings"), f"{root}/silver",
+    silver_upsert_stream(spark, table_stream(spark, base_dir, "bronze_listings", max_files), f"{root}/silver",
                          f"{root}/_checkpoint", rules)
-    return IO.read_snapshot(spark, f"{root}/silver").select(*SILVER_V1_COLUMNS)
+    return read_parts(spark, f"{root}/silver").select(*SILVER_V1_COLUMNS)

@@ -54,7 +54,7 @@ def test_stream_reads_folder_tables(spark, tiny, out_dir):
     for name in ("bronze_listings", "title_rules"):
         read_table(spark, tiny, name).repartition(3).write.parquet(f"{out_dir}/in/{name}.parquet")
     one = stream_silver_upsert(spark, tiny, f"{out_dir}/one").select("title", "price")
-    many = stream_silver_upsert(spark, f"{out_dir}/in", f"{out_dir}/many").select("title", "price")
+    many = stream_silver_upsert(spark, f"{out_dir}/in", f"{out_dir}/many", max_files=1).select("title", "price")
     assert one.count() == many.count() > 0
 
 

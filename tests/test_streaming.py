@@ -2,9 +2,9 @@
 
 from __future__ import annotations
 
+from pricelens.operators.upsert import read_parts
 from pricelens.plans import lakehouse as L
 from pricelens.plans.common import api_responses, rule_book
-from pricelens.sources import files as IO
 from pricelens.streaming import jobs as S
 
 
@@ -29,7 +29,7 @@ def test_stream_silver_equals_batch_silver(spark, tiny, out_dir):
     rules = rule_book(spark, tiny)
     S.silver_upsert_stream(spark, S.table_stream(spark, tiny, "bronze_listings"), f"{out_dir}/silver",
                            f"{out_dir}/ck", rules)
-    streamed = IO.read_snapshot(spark, f"{out_dir}/silver")
+    streamed = read_parts(spark, f"{out_dir}/silver")
     from pricelens.plans.common import bronze_listings
 
     batch = L.silver_v1(bronze_listings(spark, tiny), rules)
