@@ -49,17 +49,29 @@ def template_words(text: Column) -> Column:
 def _window_hashes(template: Column, plain: Column, step: int) -> Column:
     """Two hashes for each window that starts at every ``step``-th word: of its template and of its plain words.
 
-    The second is null where both are equal. A shorter text is one window.
+    The second is null where both are equal, and the first where all words are
+    placeholders: five numbers in a row say nothing unless they are the same numbers. A shorter text is one window.
     """
     starts = F.sequence(F.lit(0), F.greatest(F.size(template) - WINDOW, F.lit(0)), F.lit(step))
 
     def both(i: Column) -> Column:
         typed, raw = F.slice(template, i + 1, WINDOW), F.slice(plain, i + 1, WINDOW)
-        return F.array(F.xxhash64(typed), F.when(typed != raw, F.xxhash64(raw)))
+        telling = (typed == raw) | F.exists(typed, lambda w: ~w.contains("⟨"))
+        return F.array(F.when(telling, F.xxhash64(typed)), F.when(typed != raw, F.xxhash64(raw)))
 
     return F.flatten(F.transform(starts, both))
 
 
+def _run_ends(hashes: Column) -> Column:
+    """The hashes without those that equal the windows before and after them in the same form.
+
+    In a long run of equal words, or of words that keep coming in turn, the first and the last
+    window line the document up with an item; those between would only match the same words again.
+    """
+    return _with(hashes, lambda all_: F.transform(all_, lambda h, i: F.when(
+        ~(h.eqNullSafe(F.get(all_, i - 2)) & h.eqNullSafe(F.get(all_, i + 2))), h)))
+
+
 def _places() -> Column:
     return F.sequence(F.lit(0), F.size("item_words") - 1)
 
@@ -135,6 +147,6 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, text_col: str = "t
     blocks = 1 + 2 * (known.total or 0) // BLOCK_WINDOWS  # a window can have two hashes
     words = (docs.select(F.col(id_col).alias("doc_id"), _words(F.col(text_col)).alias("doc_raw"),
                          template_words(F.col(text_col)).alias("doc_words"))
-             .withColumn("hashes", _window_hashes(F.col("doc_words"), F.col("doc_raw"), step)))
+             .withColumn("hashes", _run_ends(_window_hashes(F.col("doc_words"), F.col("doc_raw"), step))))
     found = [_find(words, items.where(F.pmod(F.xxhash64("item_id"), F.lit(blocks)) == b), step) for b in range(blocks)]
     return reduce(DataFrame.union, found).where(F.col("coverage") >= COVERAGE)

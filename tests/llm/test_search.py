@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import random
+
 import numpy as np
 
 from pricelens.llm.decontamination import find_contamination
@@ -71,3 +73,46 @@ def test_one_inconsistent_value_spoils_only_its_windows(spark):
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
     found = find_contamination(docs, spark.createDataFrame([(1, item)], "item_id long, text string")).collect()
     assert {r.doc_id: round(r.coverage * 47) for r in found} == {0: 42, 2: 47}
+
+
+def test_tables_of_numbers(spark):
+    """Made up: long tables of numbers, one number repeated, and items that list numbers."""
+    rng = random.Random(6)
+    def numbers(n: int) -> str:
+        return " ".join(str(rng.randrange(10 ** 6)) for _ in range(n))
+    items = [(i, numbers(60) if i % 2 else f"The values of series {i} are {numbers(50)} in all") for i in range(40)] + [(99, "0 " * 80)]
+    tables = [numbers(10_000) for _ in range(30)] + ["0 " * 10_000, "1 0 " * 10_000]
+    tables[3] += " " + items[1][1] + " " + numbers(500)
+    tables[4] += " " + items[2][1] + " end"
+    docs = spark.createDataFrame(list(enumerate(tables)), "doc_id long, text string").repartition(4)
+    found = find_contamination(docs, spark.createDataFrame(items, "item_id long, text string")).collect()
+    assert {(r.doc_id, r.item_id, r.coverage) for r in found} == (
+        {(3, 1, 1.0), (30, 99, 1.0)} | {(4, i, 1.0) for i in range(0, 40, 2)})  # the series differ in their numbers only
+
+
+def test_coverage_against_brute_force(spark):
+    """Items copied into other words, with some words replaced; every window of an item is looked up one by one."""
+    rng = random.Random(9)
+    words = [a + b for a in ("lo", "mer", "tas", "vin", "qua") for b in ("na", "ter", "mi", "pol", "gre", "shu")]
+    items = {i: rng.choices(words, k=rng.choice([5, 9, 30, 120])) for i in range(12)}
+    docs = {}
+    for d in range(80):
+        item = list(items[d % 12])
+        for _ in range(rng.choice([0, 0, 1, 2, 4])):
+            item[rng.randrange(len(item))] = "other"
+        docs[d] = rng.choices(words, k=rng.randrange(40)) + item + rng.choices(words, k=rng.randrange(40))
+
+    def windows(text: list[str]) -> list[tuple]:
+        return [tuple(text[i:i + 5]) for i in range(len(text) - 4)]
+
+    expected = {}
+    for d, text in docs.items():
+        held = set(windows(text))
+        for i, item in items.items():
+            coverage = sum(w in held for w in windows(item)) / len(windows(item))
+            if coverage >= 0.8:
+                expected[d, i] = round(coverage, 9)
+    found = find_contamination(
+        spark.createDataFrame([(d, " ".join(t)) for d, t in docs.items()], "doc_id long, text string"),
+        spark.createDataFrame([(i, " ".join(t)) for i, t in items.items()], "item_id long, text string")).collect()
+    assert {(r.doc_id, r.item_id): round(r.coverage, 9) for r in found} == expected
