@@ -1,8 +1,8 @@
 """Phrases whose words stand together far more often than their parts would by chance.
 
 Counting uses stripes: every prefix of words keys a counter of the words that follow it. A
-task counts the stripes of its texts and sends those of one first word together, and Spark merges
-equal prefixes by adding the counters entry by entry. A merged stripe tells all that scoring needs: its entries are the counts of the
+task counts the stripes of its texts, and Spark merges equal prefixes by adding the counters
+entry by entry. A merged stripe tells all that scoring needs: its entries are the counts of the
 prefix's extensions, the entry of the empty word is the total, and its largest entry shows
 whether a longer phrase covers the prefix. Merged stripes stay one row an entry, so that no
 prefix, however common, has to fit one task.
@@ -33,6 +33,8 @@ MAX_WORDS = 5
 FILTER_BITS = 2 ** 27
 #: Bytes of text that a task counts at once; stripes of one part are merged before they leave the task.
 PART_BYTES = 16_000_000
+#: Entries of the stripes that leave a task in one row.
+BLOCK_ENTRIES = 5000
 
 #: UTF-8 never holds this byte, so it can mark the end of a piece.
 _END = b"\xff"
@@ -70,7 +72,7 @@ def _known(bitmap: np.ndarray, language: str, words: np.ndarray, hashes: np.ndar
 
 
 def count_stripes(language: str, part: bytes, length: int, bitmap: np.ndarray | None) -> pa.RecordBatch:
-    """Stripes of the prefixes of ``length - 1`` words in a part of the texts, those with the same first word in one map."""
+    """Stripes of the prefixes of ``length - 1`` words in a part of the texts, many in a row."""
     spelled, words = _words(part)
     real = np.array([w not in (b"", _END) for w in spelled], bool)[words]
     places = max(0, len(words) - length + 1)
@@ -82,27 +84,28 @@ def count_stripes(language: str, part: bytes, length: int, bitmap: np.ndarray |
         known = _known(bitmap, language, words, hashes, length - 1)
         starts &= known[:-1] & known[1:]
     starts = np.flatnonzero(starts)
-    first = words[starts] if length > 1 else np.zeros(len(starts), np.int64)
-    code = first
-    for i in range(1, length - 1):
-        code = np.unique(code * len(spelled) + words[starts + i], return_inverse=True)[1]
-    code = code * len(spelled) + words[starts + length - 1]
-    if length < 3:
-        code, counts = np.unique(code, return_counts=True)
-        first, following = np.divmod(code, len(spelled))
-        following = spelled[following]
+    if length == 1:
+        prefix, prefixes = np.zeros(len(starts), np.int64), np.array([b""], object)
     else:
-        _, where, counts = np.unique(code, return_index=True, return_counts=True)
-        first = first[where]
-        following = np.array([b" ".join(spelled[words[s + 1:s + length]]) for s in starts[where]], object)
-    begins = np.flatnonzero(np.diff(first, prepend=-1))
-    keys = spelled[first[begins]] if length > 1 else np.full(len(begins), b"", object)
+        prefix, prefixes = words[starts], spelled
+        for i in range(1, length - 1):
+            _, first, prefix = np.unique(prefix * len(spelled) + words[starts + i], return_index=True, return_inverse=True)
+        if length > 2:
+            prefixes = np.array([b" ".join(spelled[words[s:s + length - 1]]) for s in starts[first]], object)
+    pairs, counts = np.unique(prefix * len(spelled) + words[starts + length - 1], return_counts=True)
+    key, following = np.divmod(pairs, len(spelled))
+    begins = np.flatnonzero(np.diff(key, prepend=-1))
+    following = spelled[following]
     if length == 1 and len(starts):  # the total of the empty prefix: all words
         following, counts = np.append(following, b""), np.append(counts, len(starts))
-    entries = pa.MapArray.from_arrays(
-        pa.array(np.append(begins, len(counts)), pa.int32()), pa.array(following, pa.binary()).cast(pa.string()), pa.array(counts, pa.int64()))
-    return pa.RecordBatch.from_arrays([pa.array([language] * len(begins), pa.string()), pa.array(keys, pa.binary()).cast(pa.string()), entries],
-                                      ["language", "first", "stripes"])
+    counters = pa.MapArray.from_arrays(pa.array(np.append(begins, len(counts)), pa.int32()), _texts(following), pa.array(counts, pa.int64()))
+    blocks = np.flatnonzero(np.diff(begins // BLOCK_ENTRIES, prepend=-1))
+    stripes = pa.MapArray.from_arrays(pa.array(np.append(blocks, len(begins)), pa.int32()), _texts(prefixes[key[begins]]), counters)
+    return pa.RecordBatch.from_arrays([pa.array([language] * len(blocks), pa.string()), stripes], ["language", "stripes"])
+
+
+def _texts(spelled: np.ndarray) -> pa.Array:
+    return pa.array(spelled, pa.binary()).cast(pa.string())
 
 
 def _merged_stripes(texts: DataFrame, length: int, bitmap: np.ndarray | None, least: int) -> DataFrame:
@@ -126,11 +129,14 @@ def _merged_stripes(texts: DataFrame, length: int, bitmap: np.ndarray | None, le
             for part in _parts(some):
                 yield count_stripes(language, part, length, sent.value)
 
-    stripes = texts.mapInArrow(count, "language string, first string, stripes map<string, long>")
-    entries = stripes.select("language", "first", F.explode("stripes").alias("rest", "n"))
-    # One text as the key makes a shorter row to shuffle than three; no phrase holds a line end.
-    phrase = F.when(F.col("first") == "", F.col("rest")).otherwise(F.concat_ws(" ", "first", "rest"))
-    summed = entries.groupBy(F.concat_ws("\n", "language", phrase).alias("entry")).agg(F.sum("n").alias("n")).where(F.col("n") >= least)
+    def entries(stripe: Column) -> Column:
+        # One text as the key makes a shorter row to shuffle than three; no phrase holds a line end.
+        return F.transform(F.map_entries(stripe["value"]), lambda e: F.struct(F.concat_ws("\n", "language", F.when(
+            stripe["key"] == "", e["key"]).otherwise(F.concat_ws(" ", stripe["key"], e["key"]))).alias("entry"), e["value"].alias("n")))
+
+    stripes = texts.mapInArrow(count, "language string, stripes map<string, map<string, long>>")
+    listed = stripes.select(F.inline(F.flatten(F.transform(F.map_entries("stripes"), entries))))
+    summed = listed.groupBy("entry").agg(F.sum("n").alias("n")).where(F.col("n") >= least)
     named = summed.select(F.expr("left(entry, length(entry) - length(substring_index(entry, '\n', -1)) - 1)").alias("language"),
                           F.substring_index("entry", "\n", -1).alias("phrase"), "n")
     prefix = F.expr("left(phrase, greatest(length(phrase) - length(substring_index(phrase, ' ', -1)) - 1, 0))")
