@@ -12,13 +12,14 @@ from __future__ import annotations
 
 import random
 import re
+from collections import deque
 
 import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from pricelens.llm.texts import append_results
+from pricelens.llm.texts import append_results, overlap_test
 
 KINDS = ("email", "ip", "card", "phone")
 WINDOW, STRIDE = 64, 32
@@ -222,14 +223,14 @@ def learned_spans(text: str, tags: np.ndarray | None, written: list[tuple[str, i
     if tags is None:
         return []
     edges = np.flatnonzero(np.diff(tags, prepend=0, append=0))
-    found = []
+    found, is_written = [], overlap_test((start, end) for _, start, end in written)
     for start, end in zip(edges[:-1].tolist(), edges[1:].tolist(), strict=True):
         value = text[start:end]
         start += len(value) - len(value.lstrip(" .,;:\n-"))
         end -= len(value) - len(value.rstrip(" .,;:\n-("))
         whole = (start == 0 or not text[start - 1].isalnum()) and (end == len(text) or not text[end:end + 1].isalnum())
         if (tags[min(start, len(tags) - 1)] and whole and end - start >= LEAST_LENGTH and _TELLING.search(text, start, end)
-                and not any(s < end and start < e for _, s, e in written)):
+                and not is_written(start, end)):
             found.append((KINDS[tags[start] - 1], start, end))
     return found
 
@@ -255,13 +256,16 @@ def training_windows(docs: DataFrame, sample: int, text_col: str = "text") -> li
         def function(texts: list[str]) -> list[dict]:
             out = []
             for text in texts:
-                spans, windows, done = written_patterns(text), [], 0
+                ahead, near, windows, done = deque(sorted(written_patterns(text), key=lambda s: s[1])), [], [], 0
                 for m in _TELLING.finditer(text):
                     if m.start() >= done:
                         begin = max(0, m.start() - WINDOW // 2)
                         done = begin + 2 * WINDOW
+                        while ahead and ahead[0][1] < done:
+                            near.append(ahead.popleft())
+                        near = [s for s in near if begin < s[2]]
                         inside = [{"kind": k, "start": max(s, begin) - begin, "end": min(e, done) - begin, "learned": False}
-                                  for k, s, e in spans if s < done and begin < e]
+                                  for k, s, e in near]
                         windows.append({"text": text[begin:done], "spans": inside})
                 out.append({"windows": windows})
             return out

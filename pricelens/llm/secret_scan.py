@@ -15,11 +15,11 @@ from collections import Counter
 from dataclasses import dataclass, field
 from itertools import islice
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from pricelens.llm.texts import append_results
+from pricelens.llm.texts import append_results, overlap_test
 
 KINDS = ("assign", "access", "hex")
 _ASSIGN = re.compile(r"""(?i:password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", re.ASCII)
@@ -135,9 +135,12 @@ class SecretModel:
         return kind if kind and scores[kind] >= self.formats[kind][1] and scores[kind] > plain + 0.25 else None
 
 
-def learn_secrets(docs: DataFrame, sample: int = SAMPLE, text_col: str = "text") -> SecretModel:
+def learn_secrets(docs: DataFrame, sample: int = SAMPLE, text_col: str = "text", longest: int = 200,
+                  ordinary: int = 2) -> SecretModel:
     """Infer the formats from at most ``sample`` distinct credentials per kind, picked by hash.
 
+    Of each credential the first ``longest`` signs are learned from; each text offers its first ``ordinary``
+    long words that are no credentials. These bounds concern learning alone: scans read all of every text.
     A fifth of them is held back to set each format's least likelihood. Kinds with fewer than
     ten credentials aren't learned; the written patterns still find them.
     """
@@ -151,18 +154,17 @@ def learn_secrets(docs: DataFrame, sample: int = SAMPLE, text_col: str = "text")
                 rows = []
                 for kind, start, end in written_patterns(text):
                     value = _ASSIGN.match(text, start)[1] if kind == "assign" else text[start:end]
-                    rows.append({"kind": kind, "value": value[:200]})
+                    rows.append({"kind": kind, "value": value[:longest]})
                 taken = {r["value"] for r in rows}
                 words = (m[0] for m in CANDIDATE.finditer(text) if m[0].isalpha() and m[0] not in taken)
-                out.append({"labelled": rows + [{"kind": "ordinary", "value": w[:200]} for w in islice(words, 2)]})
+                out.append({"labelled": rows + [{"kind": "ordinary", "value": w[:longest]} for w in islice(words, ordinary)]})
             return out
         return function
 
     values = (append_results(docs, text_col, "found", found, make, keep=[])
               .select(F.explode("found.labelled").alias("x")).select("x.kind", "x.value").distinct())
-    by_kind = [values.where(F.col("kind") == k).orderBy(F.xxhash64("value"), "value").limit(sample)
-               for k in (*KINDS, "ordinary")]
-    rows = by_kind[0].union(by_kind[1]).union(by_kind[2]).union(by_kind[3]).collect()
+    place = F.row_number().over(Window.partitionBy("kind").orderBy(F.xxhash64("value"), "value"))
+    rows = values.withColumn("place", place).where(F.col("place") <= sample).collect()
     known = {k: sorted(r.value for r in rows if r.kind == k) for k in (*KINDS, "ordinary")}
     model = SecretModel(ordinary=infer_automaton(known.pop("ordinary")))
     for kind, strings in known.items():
@@ -189,9 +191,9 @@ def scan_secrets(docs: DataFrame, model: SecretModel, text_col: str = "text", in
             out = []
             for text in texts:
                 spans = [(start, KINDS.index(kind), end, False) for kind, start, end in written_patterns(text)]
-                written = list(spans)
+                is_written = overlap_test((start, end) for start, _, end, _ in spans)
                 for m in CANDIDATE.finditer(text):
-                    if any(s < m.end() and m.start() < e for s, _, e, _ in written):
+                    if is_written(*m.span()):
                         continue
                     if (kind := known.kind_of(m[0])) is not None:
                         spans.append((m.start(), KINDS.index(kind), m.end(), True))

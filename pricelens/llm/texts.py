@@ -7,7 +7,9 @@ one struct column whose name the caller picks, so they cannot clash with existin
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator, Sequence
+from bisect import bisect_left
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from itertools import accumulate
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -30,6 +32,13 @@ def slices(batch: pa.RecordBatch, column: str, limit: int = SLICE_BYTES) -> Iter
         yield batch.slice(begin)
 
 
+def overlap_test(spans: Iterable[tuple[int, int]]) -> Callable[[int, int], bool]:
+    """A function that tells whether a range overlaps any of the ``spans``, in time that grows with the logarithm of their number."""
+    ordered = sorted(spans)
+    starts, reached = [s for s, _ in ordered], [0, *accumulate((e for _, e in ordered), max)]
+    return lambda start, end: reached[bisect_left(starts, end)] > start
+
+
 def free_name(df: DataFrame, wanted: str) -> str:
     """``wanted``, or that name with underscores added until no column of ``df`` has it."""
     taken = {c.lower() for c in df.columns}

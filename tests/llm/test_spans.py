@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from pricelens.llm import personal_data as personal
 from pricelens.llm import secret_scan as secrets
+from pricelens.llm.texts import overlap_test
 
 EMAIL = r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+"
 IP = r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)"
@@ -106,3 +107,22 @@ def test_copies_fill_one_place_of_the_training_sample(spark):
     texts = ["call 555 now"] * 300 + [f"room {i} is free" for i in range(20)]
     docs = spark.createDataFrame([(t,) for t in texts], "text string")
     assert sorted(text for text, _ in personal.training_windows(docs, 21)) == sorted(set(texts))
+
+
+def test_overlaps_equal_comparing_all():
+    rng = random.Random(4)
+    for n in (0, 1, 2, 30):
+        spans = [(s, s + rng.randint(1, 20)) for s in (rng.randrange(100) for _ in range(n))]
+        overlaps = overlap_test(spans)
+        for start in range(125):
+            for end in (start + 1, start + 9):
+                assert overlaps(start, end) == any(s < end and start < e for s, e in spans)
+
+
+def test_a_text_of_very_many_credentials(spark):
+    """Made up: 200,000 hashes in one text. Comparing each with all others would take the better part of an hour."""
+    rng = random.Random(5)
+    text = " ".join(f"{rng.getrandbits(64):016x}" for _ in range(200_000))
+    docs = spark.createDataFrame([(1, text)], "doc_id long, text string")
+    found = secrets.scan_secrets(docs, secrets.SecretModel()).select(F.size("secrets.spans").alias("n")).first()
+    assert found.n == 200_000
