@@ -68,7 +68,8 @@ def close_pairs(prints: DataFrame, max_distance: int = MAX_DISTANCE) -> DataFram
              .select("bits", (cell + F.col("step")).alias("cell")))
     a, b = filed.withColumnRenamed("bits", "a"), filed.withColumnRenamed("bits", "b")
     differ = F.bit_count(F.col("a").bitwiseXOR(F.col("b")))
-    return a.join(b, "cell").where((F.col("a") < F.col("b")) & (differ <= max_distance)).select("a", "b").distinct()
+    # Filing makes up to 33 rows of one fingerprint, which Spark's size estimate leaves out: unhinted, it would broadcast them.
+    return a.join(b.hint("merge"), "cell").where((F.col("a") < F.col("b")) & (differ <= max_distance)).select("a", "b").distinct()
 
 
 def near_duplicate_groups(docs: DataFrame, shingle: int, max_distance: int, text_col: str = "text",

@@ -31,6 +31,11 @@ def test_close_pairs_equal_brute_force(spark):
     assert {tuple(r) for r in found.collect()} == want
 
 
+def test_filed_fingerprints_are_never_broadcast(spark):
+    plan = close_pairs(spark.range(1000).withColumnRenamed("id", "bits"))._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
+
+
 def test_groups_of_odd_rows(odd_docs, no_docs):
     rows = near_duplicate_groups(odd_docs, 3, 2).collect()
     assert len(rows) == odd_docs.count()
