@@ -54,10 +54,10 @@ def ingest_bronze_stream(replies: DataFrame, bronze_path: str, checkpoint: str)
     run_to_end(unique.writeStream.foreachBatch(write_batch), checkpoint)
 
 
-def stream_bronze_ingest(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Ingest collector replies into bronze as a stream; returns the bronze rows."""
+def stream_bronze_ingest(spark: SparkSession, base_dir: str, out_dir: str | None = None, max_files: int = 1000) -> DataFrame:
+    """Ingest collector replies into bronze as a stream, ``max_files`` at a time; returns the bronze rows."""
     root = out_dir or fresh_folder(spark, "stream-bronze")
-    ingest_bronze_stream(table_stream(spark, base_dir, "api_responses"), f"{root}/bronze", f"{root}/_checkpoint")
+    ingest_bronze_stream(table_stream(spark, base_dir, "api_responses", max_files), f"{root}/bronze", f"{root}/_checkpoint")
     return spark.read.parquet(f"{root}/bronze").select(*BRONZE_COLUMNS)
 
 

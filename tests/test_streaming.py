@@ -5,6 +5,7 @@ from __future__ import annotations
 from pricelens.operators.upsert import read_parts
 from pricelens.plans import lakehouse as L
 from pricelens.plans.common import api_responses, rule_book
+from pricelens.sources.tables import read_table
 from pricelens.streaming import jobs as S
 
 
@@ -35,3 +36,14 @@ def test_stream_silver_equals_batch_silver(spark, tiny, out_dir):
     batch = L.silver_v1(bronze_listings(spark, tiny), rules)
     key = ["title", "load_id", "price", "brand"]
     assert sorted(map(tuple, streamed.select(*key).collect())) == sorted(map(tuple, batch.select(*key).collect()))
+
+
+def micro_batches(spark, tiny, out_dir, job, layer):
+    """How many micro-batches ``job`` takes for replies in three files."""
+    read_table(spark, tiny, "api_responses").repartition(3).write.parquet(f"{out_dir}/in/api_responses.parquet")
+    assert job(spark, f"{out_dir}/in", f"{out_dir}/out").count() > 0
+    return spark.read.parquet(f"{out_dir}/out/{layer}").select("batch_id").distinct().count()
+
+
+def test_bronze_stream_reads_many_files_at_once(spark, tiny, out_dir):
+    assert micro_batches(spark, tiny, out_dir, S.stream_bronze_ingest, "bronze") == 1
