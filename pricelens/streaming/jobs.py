@@ -85,10 +85,10 @@ def current_window_counts(spark: SparkSession, table_path: str) -> DataFrame:
     return latest.select("platform", "window_start", "requests", "failed")
 
 
-def stream_response_windows(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Hourly request and failure counts per platform, maintained by a streaming query."""
+def stream_response_windows(spark: SparkSession, base_dir: str, out_dir: str | None = None, max_files: int = 1000) -> DataFrame:
+    """Hourly request and failure counts per platform, maintained by a streaming query that reads ``max_files`` at a time."""
     root = out_dir or fresh_folder(spark, "stream-windows")
-    window_counts_stream(table_stream(spark, base_dir, "api_responses"), f"{root}/windows", f"{root}/_checkpoint")
+    window_counts_stream(table_stream(spark, base_dir, "api_responses", max_files), f"{root}/windows", f"{root}/_checkpoint")
     return current_window_counts(spark, f"{root}/windows")
 
 

@@ -47,3 +47,7 @@ def micro_batches(spark, tiny, out_dir, job, layer):
 
 def test_bronze_stream_reads_many_files_at_once(spark, tiny, out_dir):
     assert micro_batches(spark, tiny, out_dir, S.stream_bronze_ingest, "bronze") == 1
+
+
+def test_window_stream_reads_many_files_at_once(spark, tiny, out_dir):
+    assert micro_batches(spark, tiny, out_dir, S.stream_response_windows, "windows") == 1
