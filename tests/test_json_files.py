@@ -42,6 +42,15 @@ def test_documents_of_a_folder(spark, tmp_path):
     assert table.select("ingestion_timestamp").distinct().count() == 2
 
 
+def test_a_first_load_lists_the_folder_once(spark, tmp_path, monkeypatch):
+    reader, listed = type(spark.read), []
+    text = reader.text
+    monkeypatch.setattr(reader, "text", lambda self, path, *a, **k: listed.append(path) or text(self, path, *a, **k))
+    folder = _write(tmp_path / "landed", {"a.json": '{"status": "OK"}', "b/c.json": ""})
+    assert load_document_folder(spark, folder, str(tmp_path / "bronze")).count() == 1
+    assert listed == [folder]
+
+
 def test_array_elements_are_read_one_by_one(spark, tmp_path):
     """Made-up listings between texts, numbers, nulls, arrays and broken objects."""
     listing = {"listing_id": 1, "country": "SA", "title": ' a "b", [c] {d} \\ \n é ', "rating": 4, "ratingCount": 3, "extensions": []}
