@@ -5,18 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from pricelens.session import fresh_folder
+from pricelens.session import stored
 
-
-def stored(df: DataFrame, name: str) -> DataFrame:
-    """Compute ``df`` once into a Parquet table under ``spark.checkpoint.dir`` and read it back.
-
-    Later steps restart from these files when an executor is lost. The files belong to the
-    checkpoint folder and go when the cluster cleans it.
-    """
-    path = fresh_folder(df.sparkSession, name)
-    df.write.option("compression", "zstd").parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+__all__ = ["running_bases", "stored"]
 
 
 def running_bases(totals: DataFrame, order: str, total: str, base: str) -> DataFrame:
