@@ -8,6 +8,8 @@ import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
+from pricelens.llm import simhash
+from pricelens.llm.tables import stored
 
 ITEM = "A farmer has 12 apples and 12 pears and gives 5 apples to Maria before the market opens in the morning"
 
@@ -52,6 +54,20 @@ def test_each_stage(spark, tables, word_vocabulary):
     assert masked.text.endswith(" write to <email> now") and masked.n_chars == len(masked.text)
 
 
+def test_near_duplicates_are_linked_without_a_broadcast(spark, tables, monkeypatch):
+    plans = {}
+
+    def kept(df, name):
+        plans[name] = df._jdf.queryExecution().executedPlan().toString()
+        return stored(df, name)
+
+    monkeypatch.setattr(simhash, "stored", kept)
+    docs = spark.read.parquet(f"{tables}/documents.parquet")
+    corpus_pipeline.drop_near_duplicates(spark, docs, tables)
+    joins = [line for line in plans["fingerprint-links"].splitlines() if "Join [cell#" in line]
+    assert joins and all("SortMergeJoin" in line for line in joins)
+
+
 def test_whole_run(spark, tables, word_vocabulary):
     pieces = corpus_pipeline.run(spark, tables)
     want = {i for i in range(300) if i % 10} | {1002, 1003}
