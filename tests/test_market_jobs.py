@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import datetime as dt
+import gzip
 import json
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
@@ -84,6 +86,8 @@ def test_profile(spark, tables, out_dir):
     assert found["search", "SA", "merchant.name"] == ("string", 1, 50.0, 2, "Shop")
     assert found["marketplace", "SA", "book_format"] == ("string", 2, 66.67, 2, "Paperback")
     assert not {c for _, _, c in found} & {"listing_id", "country", "merchant"}
+    flat = list(Path(out_dir, "interim/search/country=SA").glob("part-*"))
+    assert flat and all(gzip.open(f, "rt").readline().startswith("listing_id,device_category,") for f in flat)
 
 
 def test_cleaning_and_merging(spark, tables, out_dir):
