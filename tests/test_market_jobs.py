@@ -118,6 +118,11 @@ def test_checks_of_the_price_comparison(spark, tables):
         ("not_empty", "*", 1), ("required", "price_diff_percent", 1), ("required", "price_diff_sar", 1), ("required", "product_title_us", 1)]
 
 
+def test_price_checks_list_no_pairs_of_titles(spark, tables, monkeypatch):
+    monkeypatch.setattr("pricelens.operators.matching._candidates", None)  # lists every pair that shares a token
+    assert matching.validate_price_comparison(spark, tables).count() == 9
+
+
 def test_silver_and_gold_of_bronze(spark, tables, out_dir):
     price = 1500.0999755859375  # 1500.10 as a 32-bit number
     silver = {r.product_title: r.asDict() for r in lakehouse.silver_rebuild(spark, tables, f"{out_dir}/silver").collect()}
